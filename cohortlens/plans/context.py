@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import Calendar
-from cohortlens.operators import quality
+from cohortlens.functions.runtime import materialize
+from cohortlens.operators import clustering, quality
 from cohortlens.operators.features import customer_feature_store
 from cohortlens.sources import tables
 
@@ -72,3 +73,21 @@ class RetailData:
     @cached_property
     def playbook(self) -> DataFrame:
         return tables.read_playbook(self.spark, self.path("campaign_playbook"))
+
+    @cached_property
+    def model(self) -> clustering.SegmentModel:
+        """The frozen segmentation model (checked, model-sized)."""
+        return clustering.load_segment_model(self.scaler, self.centroids)
+
+    @cached_property
+    def scored_store(self) -> DataFrame:
+        """Train feature store with the frozen model's ``cluster``."""
+        return clustering.score_store(self.train_store, self.model)
+
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """Standardised train store with cluster and distance under the frozen model.
+
+        Quality measures read it several times, so it is materialised once.
+        """
+        return materialize(clustering.scored_vectors(self.train_store, self.model))
