@@ -27,10 +27,11 @@ def materialize(df: DataFrame) -> DataFrame:
     With a checkpoint folder (``spark.checkpoint.dir`` or
     ``SparkContext.setCheckpointDir``) the result is written there and the
     lineage is cut, so a lost executor does not force recomputation from the
-    raw lines. Without one the result is persisted to memory and disk.
+    raw lines. Without one the result is persisted on local disk, which keeps
+    executor memory free for the plans that follow.
     """
     if checkpoint_dir(df):
         return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.persist(StorageLevel.DISK_ONLY)
     out.count()
     return out
