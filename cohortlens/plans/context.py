@@ -48,7 +48,8 @@ class RetailData:
 
     @cached_property
     def train_store(self) -> DataFrame:
-        return customer_feature_store(self.train, self.calendar.as_of)
+        """Train-period feature store, materialised once: most queries read it repeatedly."""
+        return materialize(customer_feature_store(self.train, self.calendar.as_of))
 
     @cached_property
     def phases(self) -> DataFrame:
@@ -82,7 +83,7 @@ class RetailData:
     @cached_property
     def scored_store(self) -> DataFrame:
         """Train feature store with the frozen model's ``cluster``."""
-        return clustering.score_store(self.train_store, self.model)
+        return materialize(clustering.score_store(self.train_store, self.model))
 
     @cached_property
     def vectors(self) -> DataFrame:
