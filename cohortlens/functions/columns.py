@@ -65,7 +65,9 @@ def canonical_id(c: str | Column) -> Column:
     is_number = t.rlike(NUMBER_REGEX)
     whole = t.try_cast("decimal(38,0)")
     fine = t.try_cast("decimal(38,18)")
-    integral = is_number & whole.isNotNull() & F.coalesce(fine == whole, F.lit(True))
+    # Compare at the fine scale: a mixed-scale comparison would round first.
+    same = fine == whole.cast("decimal(38,18)")
+    integral = is_number & whole.isNotNull() & F.coalesce(same, F.lit(True))
     return F.when(integral, whole.cast("string")).otherwise(t)
 
 
