@@ -35,3 +35,16 @@ def materialize(df: DataFrame) -> DataFrame:
     out = df.persist(StorageLevel.DISK_ONLY)
     out.count()
     return out
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A large input already arrives in many splits and is returned unchanged (no
+    shuffle); a small file with a single row group would otherwise make one
+    task do all the parsing and cleaning.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
