@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import explore
+from cohortlens.config import MODEL_FEATURES
 from cohortlens.plans.context import RetailData
+from cohortlens.plans.feature_queries import CUSTOMER_FEATURE_STORE_SQL
+from cohortlens.plans.quality_queries import CLEAN_TRANSACTIONS_SQL
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +88,45 @@ def legacy_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def minmax_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = explore.legacy_segment_profile(RetailData(spark, data_dir).train_store)
     return explore.minmax_profile(profile)
+
+
+# DuckDB statements of line summaries, used to check the Spark plans.
+CHANNEL_SUMMARY_SQL = f"""
+WITH c AS ({CLEAN_TRANSACTIONS_SQL})
+SELECT channel, count(DISTINCT ticket_id) AS n_tickets, sum(sales) AS revenue,
+  sum(sales) / count(DISTINCT ticket_id) AS avg_ticket,
+  CASE WHEN sum(sales) = 0 THEN NULL ELSE sum(discount) / sum(sales) END AS discount_rate,
+  count(DISTINCT customer_id) AS n_customers
+FROM c GROUP BY channel
+"""
+
+TOP_BRANDS_SQL = f"""
+WITH c AS ({CLEAN_TRANSACTIONS_SQL}),
+b AS (SELECT brand, sum(sales) AS revenue, count(DISTINCT customer_id) AS n_customers,
+        sum(sales) / count(DISTINCT ticket_id) AS revenue_per_ticket,
+        sum(sales) / (SELECT sum(sales) FROM c) AS share
+      FROM c WHERE brand IS NOT NULL GROUP BY brand),
+r AS (SELECT CAST(row_number() OVER (ORDER BY revenue DESC, brand) AS INTEGER) AS rank, * FROM b)
+SELECT rank, brand, revenue, n_customers, revenue_per_ticket, share FROM r WHERE rank <= 20
+"""
+
+VALUE_DISTRIBUTION_SQL = f"""
+WITH c AS ({CLEAN_TRANSACTIONS_SQL}),
+l AS (SELECT 'category' AS column_name, category AS value FROM c
+      UNION ALL SELECT 'channel', channel FROM c UNION ALL SELECT 'market', market FROM c
+      UNION ALL SELECT 'age_generation', age_generation FROM c UNION ALL SELECT 'status', status FROM c),
+n AS (SELECT column_name, value, count(*) AS n_lines FROM l WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT column_name, value, n_lines, n_lines / sum(n_lines) OVER (PARTITION BY column_name) AS share
+FROM n
+"""
+
+DESCRIBE_FEATURES_SQL = f"""
+WITH store AS ({CUSTOMER_FEATURE_STORE_SQL}),
+wide AS (SELECT {", ".join(f"CAST({f} AS DOUBLE) AS {f}" for f in MODEL_FEATURES)} FROM store),
+long AS (UNPIVOT wide ON {", ".join(MODEL_FEATURES)} INTO NAME feature VALUE value)
+SELECT feature, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+  quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
+  quantile_cont(value, 0.75) AS p75, max(value) AS max,
+  CASE WHEN avg(value) = 0 THEN NULL ELSE stddev_samp(value) / avg(value) END AS cv
+FROM long GROUP BY feature
+"""

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import migration, value
+from cohortlens.plans.clustering_queries import SCORED_STORE_CTES
 from cohortlens.plans.context import RetailData
+from cohortlens.plans.feature_queries import CUSTOMER_FEATURE_STORE_SQL
+from cohortlens.plans.quality_queries import CLEAN_TRANSACTIONS_SQL
 from cohortlens.plans.migration_queries import Replay
 
 
@@ -92,3 +95,44 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     current = migration.current_segments(r.seed, r.scored)
     return value.customer_360(current, d.scored_store, d.persona_names, r.events, d.crm_actions,
                               d.calendar.holdout_end)
+
+
+# DuckDB statements of value figures, used to check the Spark plans.
+_CLV = ("CASE WHEN tenure_days > 0 AND frequency > 0 THEN avg_basket * frequency / "
+        "greatest(tenure_days / 365.25, 0.1) * 0.35 * 3 ELSE 0.0 END")
+
+DORMANT_BY_SEGMENT_SQL = f"""
+WITH {SCORED_STORE_CTES}
+SELECT cluster, count(*) FILTER (WHERE recency_days > 90) AS n_dormant,
+  100.0 * count(*) FILTER (WHERE recency_days > 90) / count(*) AS pct_dormant,
+  coalesce(sum(monetary) FILTER (WHERE recency_days > 90), 0.0) AS dormant_revenue,
+  100.0 * coalesce(sum(monetary) FILTER (WHERE recency_days > 90), 0.0)
+    / nullif((SELECT sum(monetary) FROM scored), 0) AS pct_of_revenue
+FROM scored GROUP BY ROLLUP (cluster)
+"""
+
+CLV_BY_SEGMENT_SQL = f"""
+WITH {SCORED_STORE_CTES}, v AS (SELECT cluster, {_CLV} AS clv FROM scored)
+SELECT cluster, count(*) AS n_customers, avg(clv) AS mean_clv, sum(clv) AS total_clv,
+  quantile_cont(clv, 0.5) AS median_clv
+FROM v GROUP BY ROLLUP (cluster)
+"""
+
+INACTIVE_CUSTOMERS_SQL = f"""
+WITH store AS ({CUSTOMER_FEATURE_STORE_SQL}), c AS ({CLEAN_TRANSACTIONS_SQL})
+SELECT customer_id, monetary FROM store WHERE customer_id NOT IN (
+  SELECT customer_id FROM c WHERE customer_id IS NOT NULL
+    AND txn_date BETWEEN DATE '2025-07-01' AND DATE '2025-12-31')
+"""
+
+REVENUE_AT_RISK_SQL = f"""
+WITH store AS ({CUSTOMER_FEATURE_STORE_SQL}),
+a AS (SELECT count(*) FILTER (WHERE recency_days > 90) AS n_dormant,
+        coalesce(sum(monetary) FILTER (WHERE recency_days > 90), 0.0) AS dormant_revenue,
+        sum(monetary) AS total FROM store)
+SELECT n_dormant, dormant_revenue, dormant_revenue / 9 AS monthly, dormant_revenue / 9 * 12 AS annualised,
+  CASE WHEN total = 0 THEN NULL ELSE 100.0 * dormant_revenue / total END AS pct_of_revenue,
+  n_dormant * 0.15 * 80 AS reactivation_gain, n_dormant * 0.5 AS reactivation_cost,
+  CASE WHEN n_dormant = 0 THEN NULL ELSE (n_dormant * 0.15 * 80) / (n_dormant * 0.5) END AS gain_to_cost
+FROM a
+"""

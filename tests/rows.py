@@ -1,4 +1,7 @@
-"""Builders of small raw purchase-line tables for tests."""
+"""Builders of small raw purchase-line tables for tests.
+
+All ids, cities and amounts here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -21,6 +21,7 @@ def test_small_tables_match_duckdb(spark, sf001):
 
 
 def test_odd_rows_are_cleaned_by_the_rules(spark):
+    # Deliberately corrupted rows, made up for the test.
     raw = raw_lines(spark, [
         {"ticket_id": "t1", "card_code": " -8.170680123456789E+18 ", "sales_vat": "12,5",
          "discount": "NaN", "quantity": "", "axe_desc": " MAEK UP ", "gender": 99999,
