@@ -35,6 +35,7 @@ from cohortlens.config import REPLAY_ONLINE_MARKERS
 from cohortlens.functions.columns import contains_any, pct
 from cohortlens.functions.runtime import materialize
 from cohortlens.operators.clustering import SegmentModel, nearest_center, score_store
+from cohortlens.operators.phases import phase_columns, phase_rows
 from cohortlens.operators.quality import customer_lines
 from cohortlens.operators.scan import previous_value, running_totals
 from cohortlens.operators.seasonality import seasonality_index
@@ -49,12 +50,6 @@ ORDER_REST = ("ticket_id",)
 TICKET_PREFIX_CHARS = 3
 
 
-def phase_table(phases: DataFrame) -> DataFrame:
-    """Replay phases with their position in time (one row per phase)."""
-    w = Window.orderBy("start_date", "phase")  # a handful of rows
-    return phases.withColumn("phase_order", F.row_number().over(w))
-
-
 def seed_features(store: DataFrame, model: SegmentModel) -> DataFrame:
     """Train customers with the model inputs (null as 0) and their seed cluster."""
     scored = score_store(store, model)
@@ -72,10 +67,12 @@ def seed_state(store: DataFrame, model: SegmentModel) -> DataFrame:
 
 
 def phase_lines(lines: DataFrame, phases: DataFrame) -> DataFrame:
-    """Known-customer lines inside a phase, with the phase columns; later lines drop out."""
-    ph = F.broadcast(phase_table(phases))
-    cond = (F.col("txn_date") >= F.col("start_date")) & (F.col("txn_date") <= F.col("end_date"))
-    return customer_lines(lines).join(ph, cond, "inner")
+    """Known-customer lines inside a phase, with the phase columns; other lines drop out."""
+    rows = phase_rows(phases)
+    if not rows:
+        raise ValueError("no replay phases")
+    tagged = customer_lines(lines).withColumns(phase_columns(rows, F.col("txn_date")))
+    return tagged.filter(F.col("phase").isNotNull())
 
 
 def replay_tickets(plines: DataFrame, index: DataFrame,

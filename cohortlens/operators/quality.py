@@ -17,6 +17,7 @@ from cohortlens.config import CATEGORY_FIXED, CATEGORY_TYPO, UNKNOWN_GENDER_CODE
 from cohortlens.functions.columns import (
     any_date, canonical_id, clean_amount, parse_number, pct, ratio, us_date,
 )
+from cohortlens.operators.phases import phase_columns, phase_rows
 
 CLEAN_COLUMNS = (
     "customer_id", "ticket_id", "line_no", "txn_date", "sales", "discount", "quantity",
@@ -140,18 +141,17 @@ def count_unreadable_dates(raw: DataFrame, column: str = "txn_date") -> int:
 def label_periods(clean: DataFrame, phases: DataFrame, split_date: dt.date) -> DataFrame:
     """Add ``period``: train, a replay phase name, after_cutoff, or null in a gap.
 
-    The phase table is tiny (one row per phase) and is joined by broadcast on
-    a date range.
+    The phase table is a small configuration table; its rows become CASE
+    expressions rather than a range join.
     """
-    ph = F.broadcast(phases.select("phase", "start_date", "end_date"))
-    last_end = phases.select(F.max("end_date")).scalar()
-    joined = clean.join(
-        ph, (F.col("txn_date") >= F.col("start_date")) & (F.col("txn_date") <= F.col("end_date")),
-        "left")
-    period = (F.when(F.col("txn_date") < F.lit(split_date), F.lit("train"))
-              .when(F.col("phase").isNotNull(), F.col("phase"))
-              .when(F.col("txn_date") > last_end, F.lit("after_cutoff")))
-    return joined.withColumn("period", period).drop("phase", "start_date", "end_date")
+    rows = phase_rows(phases)
+    phase = phase_columns(rows, F.col("txn_date"))["phase"] if rows else F.lit(None)
+    last_end = max((r["end_date"] for r in rows), default=None)
+    period = F.when(F.col("txn_date") < F.lit(split_date), F.lit("train")).when(
+        phase.isNotNull(), phase)
+    if last_end is not None:
+        period = period.when(F.col("txn_date") > F.lit(last_end), F.lit("after_cutoff"))
+    return clean.withColumn("period", period)
 
 
 def temporal_split(clean: DataFrame, phases: DataFrame, split_date: dt.date) -> DataFrame:
