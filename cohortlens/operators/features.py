@@ -14,6 +14,8 @@ task (one shared store card may carry a large share of all lines):
   one row per customer-month (spend trend): their size is bounded by the
   calendar, not by the data volume.
 * Table-wide maxima for the curiosity score are scalar subqueries.
+* The ticket and dimension tables are materialised before the blocks are
+  joined, so the store costs two scans of the lines.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from cohortlens.config import (
     MARKET_EXCLUSIVE, MARKET_PRIVATE_LABEL, MARKET_SELECTIVE, MODEL_FEATURES,
 )
 from cohortlens.functions.columns import contains_any, ratio
+from cohortlens.functions.runtime import materialize
 
 RFM_COLUMNS = ("recency_days", "frequency", "monetary", "avg_basket", "max_basket",
                "avg_items_per_basket", "discount_ratio")
@@ -313,7 +316,9 @@ def customer_feature_store(lines: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per customer: 25 behavioural features and five attributes.
 
     Numeric nulls become 0 (so an unknown gender is 0); text attributes stay.
+    The ticket and dimension tables feed several blocks each; they are
+    materialised once so the lines are scanned twice in all, not once per block.
     """
-    tickets = ticket_table(lines, with_attributes=True)
-    dims = dimension_totals(lines)
+    tickets = materialize(ticket_table(lines, with_attributes=True))
+    dims = materialize(dimension_totals(lines))
     return _assemble(tickets, dims, as_of).select(*STORE_COLUMNS)

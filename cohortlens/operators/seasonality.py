@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.runtime import materialize
 from cohortlens.operators.features import (
     STORE_COLUMNS, _assemble, dimension_totals, rfm_from_tickets, ticket_table,
 )
@@ -110,8 +111,8 @@ def customer_feature_store_adjusted(lines: DataFrame, index: DataFrame,
                                     as_of: dt.date) -> DataFrame:
     """Feature store whose RFM block uses adjusted amounts, plus the customer weight."""
     adjusted = apply_index(lines, index)
-    tickets = ticket_table(lines, with_attributes=True)
-    dims = dimension_totals(lines)
+    tickets = materialize(ticket_table(lines, with_attributes=True))
+    dims = materialize(dimension_totals(lines))
     rfm = rfm_features_adjusted(adjusted, as_of)
     weights = seasonality_weights(adjusted)
     store = _assemble(tickets, dims, as_of, rfm=rfm)
