@@ -156,8 +156,11 @@ def label_periods(clean: DataFrame, phases: DataFrame, split_date: dt.date) -> D
 
 def temporal_split(clean: DataFrame, phases: DataFrame, split_date: dt.date) -> DataFrame:
     """Lines, distinct tickets and distinct known customers per period."""
-    return (label_periods(clean, phases, split_date)
-            .filter(F.col("period").isNotNull())
+    return period_counts(label_periods(clean, phases, split_date))
+
+
+def period_counts(labelled: DataFrame) -> DataFrame:
+    return (labelled.filter(F.col("period").isNotNull())
             .groupBy("period")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.count_distinct("ticket_id").alias("n_tickets"),
