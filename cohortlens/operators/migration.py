@@ -100,8 +100,25 @@ def replay_tickets(plines: DataFrame, index: DataFrame,
     )
 
 
-def incremental_profiles(tickets: DataFrame, seed: DataFrame, model: SegmentModel) -> DataFrame:
-    """Profile after each ticket (all model features as columns) and its cluster."""
+def incremental_profiles(tickets: DataFrame, seed: DataFrame, model: SegmentModel,
+                         count_by: str = "line", advance_tenure: bool = False,
+                         as_of: dt.date | None = None) -> DataFrame:
+    """Profile after each ticket (all model features as columns) and its cluster.
+
+    ``count_by='line'`` adds one to frequency per line, as the reference fold
+    does; ``'ticket'`` adds one per ticket (online share then counts tickets
+    with an online line). With ``advance_tenure`` the tenure grows to the
+    ticket date from the first purchase (derived from the seed's recency and
+    tenure at ``as_of``, or the first replayed ticket of an unseen customer);
+    by default it stays frozen at the seed value.
+    """
+    if count_by not in ("line", "ticket"):
+        raise ValueError("count_by must be 'line' or 'ticket'")
+    if advance_tenure and as_of is None:
+        raise ValueError("advance_tenure needs the seed's as_of date")
+    if count_by == "ticket":
+        tickets = tickets.withColumns({"n_lines": F.lit(1).cast("long"),
+                                       "n_online": (F.col("n_online") > 0).cast("long")})
     t = tickets.join(seed, "customer_id", "left")
     m0 = F.coalesce(F.col("monetary"), F.lit(0.0))
     f0 = F.coalesce(F.col("frequency"), F.lit(0.0))
@@ -131,6 +148,13 @@ def incremental_profiles(tickets: DataFrame, seed: DataFrame, model: SegmentMode
         .otherwise(F.lit(0.0)),
         "pct_online": (F.col("__e0") * F.col("__f0") + F.col("__cum_online")) / f,
     }
+    if advance_tenure:
+        first_seen = tickets.groupBy("customer_id").agg(F.min("date").alias("__first_replayed"))
+        t = t.join(first_seen, "customer_id", "left")
+        seeded_first = F.date_sub(F.lit(as_of), (F.col("recency_days") + F.col("tenure_days")).cast("int"))
+        first = F.when(F.col("recency_days").isNotNull(), seeded_first).otherwise(
+            F.col("__first_replayed"))
+        updated["tenure_days"] = F.greatest(F.datediff("date", first), F.lit(0)).cast("double")
     feats = {name: (updated[name] if name in updated
                     else F.coalesce(F.col(name), F.lit(0.0)))
              for name in model.scaler.features}
@@ -143,7 +167,9 @@ def incremental_profiles(tickets: DataFrame, seed: DataFrame, model: SegmentMode
 
 def scored_replay(lines: DataFrame, phases: DataFrame, seed: DataFrame, model: SegmentModel,
                   index: DataFrame | None = None,
-                  online_markers: Sequence[str] = REPLAY_ONLINE_MARKERS) -> DataFrame:
+                  online_markers: Sequence[str] = REPLAY_ONLINE_MARKERS,
+                  count_by: str = "line", advance_tenure: bool = False,
+                  as_of: dt.date | None = None) -> DataFrame:
     """Scored profile per hold-out ticket, with the previous cluster.
 
     ``index`` defaults to the seasonality index computed over the replayed
@@ -154,7 +180,8 @@ def scored_replay(lines: DataFrame, phases: DataFrame, seed: DataFrame, model: S
     idx = index if index is not None else seasonality_index(plines)
     tickets = replay_tickets(plines, idx, online_markers)
     # Scored profiles are read twice by the previous-cluster scan: compute them once.
-    profiles = materialize(incremental_profiles(tickets, seed, model))
+    profiles = materialize(incremental_profiles(tickets, seed, model, count_by, advance_tenure,
+                                                as_of))
     prev = previous_value(profiles, "customer_id", ORDER_BUCKET, ORDER_REST, "cluster", "__prev")
     return prev.withColumn("prev_cluster", F.coalesce("__prev", "seed_cluster")).drop("__prev")
 
