@@ -176,8 +176,9 @@ def segment_scorecard(scored: DataFrame, names: DataFrame, rates: ValueRates = R
 
 def inactive_customers(store: DataFrame, holdout: DataFrame) -> DataFrame:
     """Train customers without a hold-out purchase, with their train revenue."""
-    return (store.select("customer_id", "monetary")
-            .join(holdout.select("customer_id"), "customer_id", "left_anti"))
+    # Distinct ids first: partial aggregation collapses a heavy customer's lines.
+    active = holdout.select("customer_id").distinct()
+    return store.select("customer_id", "monetary").join(active, "customer_id", "left_anti")
 
 
 def business_kpis(store: DataFrame, holdout: DataFrame, events: DataFrame) -> DataFrame:
