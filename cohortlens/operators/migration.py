@@ -250,6 +250,19 @@ def migration_matrix(events: DataFrame, clusters: Sequence[int]) -> DataFrame:
                     F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events")))
 
 
+def migration_transition_rates(events: DataFrame, clusters: Sequence[int]) -> DataFrame:
+    """Share of each origin segment's departures that go to each target segment.
+
+    Rows of the zero-filled matrix normalised to 1 (null for an origin without
+    departures); the window runs over the K x K matrix only.
+    """
+    matrix = migration_matrix(events, clusters)
+    w = Window.partitionBy("from_cluster")
+    total = F.sum("n_events").over(w)
+    return matrix.select("from_cluster", "to_cluster", "n_events",
+                         F.when(total > 0, F.col("n_events") / total).alias("share"))
+
+
 def migration_flows(events: DataFrame, top: int = 10) -> DataFrame:
     """Largest from -> to flows, ranked by count then ids."""
     counts = (events.filter(F.col("from_cluster").isNotNull())

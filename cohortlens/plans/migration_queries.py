@@ -62,6 +62,11 @@ def migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.migration_matrix(r.events, r.data.model.clusters)
 
 
+def migration_transition_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = Replay(spark, data_dir)
+    return migration.migration_transition_rates(r.events, r.data.model.clusters)
+
+
 def migration_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.migration_flows(Replay(spark, data_dir).events)
 

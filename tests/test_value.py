@@ -104,3 +104,17 @@ def test_customer_360_history_is_ordered(replay):
         assert len(hist) == len(by_customer.get(row["customer_id"], []))
         if hist:
             assert row["last_direction"] == hist[-1]["direction"]
+
+
+def test_transition_rates_rows_sum_to_one(replay):
+    r, events, _ = replay
+    rates = migration.migration_transition_rates(r.events, r.data.model.clusters).collect()
+    per = {}
+    for x in rates:
+        per.setdefault(x["from_cluster"], []).append(x)
+    for origin, rows in per.items():
+        departures = sum(1 for e in events if e["from_cluster"] == origin)
+        if departures:
+            assert sum(x["share"] for x in rows) == pytest.approx(1.0)
+        else:
+            assert all(x["share"] is None for x in rows)
