@@ -6,7 +6,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.functions.runtime import materialize
 from cohortlens.operators import migration
 from cohortlens.operators.quality import lines_between
 from cohortlens.plans.context import RetailData
@@ -20,7 +19,8 @@ class Replay:
 
     @cached_property
     def seed(self) -> DataFrame:
-        return materialize(migration.seed_features(self.data.train_store, self.data.model))
+        # A projection and scoring over the already materialised train store.
+        return migration.seed_features(self.data.train_store, self.data.model)
 
     @cached_property
     def scored(self) -> DataFrame:
