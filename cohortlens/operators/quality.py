@@ -83,6 +83,29 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     return out.filter(F.col("txn_date").isNotNull())
 
 
+def clean_with_report(raw: DataFrame, log) -> DataFrame:
+    """``clean_transactions`` that also reports the rows dropped for their date.
+
+    The count is gathered by ``DataFrame.observe`` while the caller's action
+    runs (no extra pass over the data) and logged once that action finishes.
+    """
+    import threading
+
+    from pyspark.sql import Observation
+
+    seen = Observation("cleaning")
+    observed = raw.observe(seen, F.count_if(_txn_date(raw).isNull()).alias("undated"),
+                           F.count(F.lit(1)).alias("rows"))
+
+    def report():
+        metrics = seen.get
+        log.info("cleaning dropped %s of %s rows for an unreadable date",
+                 metrics.get("undated"), metrics.get("rows"))
+
+    threading.Thread(target=report, daemon=True).start()
+    return clean_transactions(observed)
+
+
 def count_undated_rows(raw: DataFrame) -> int:
     """Rows that cleaning drops for their date (an action; used for reporting)."""
     return raw.filter(_txn_date(raw).isNull()).count()
