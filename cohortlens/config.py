@@ -14,7 +14,7 @@ class Calendar:
     """Period boundaries of the retail year.
 
     ``split_date``: first day of the hold-out period; train lines are dated before it.
-    ``as_of``: reference day for recency in the train feature store.
+    ``as_of``: the day recency is measured at in the train feature store.
     ``holdout_end``: last day of the hold-out period (inclusive).
     """
 

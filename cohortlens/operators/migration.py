@@ -105,8 +105,8 @@ def incremental_profiles(tickets: DataFrame, seed: DataFrame, model: SegmentMode
                          as_of: dt.date | None = None) -> DataFrame:
     """Profile after each ticket (all model features as columns) and its cluster.
 
-    ``count_by='line'`` adds one to frequency per line, as the reference fold
-    does; ``'ticket'`` adds one per ticket (online share then counts tickets
+    ``count_by='line'`` adds one to frequency per line (the default
+    replay rule); ``'ticket'`` adds one per ticket (online share then counts tickets
     with an online line). With ``advance_tenure`` the tenure grows to the
     ticket date from the first purchase (derived from the seed's recency and
     tenure at ``as_of``, or the first replayed ticket of an unseen customer);

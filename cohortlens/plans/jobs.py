@@ -159,7 +159,7 @@ def check_stage_outputs(spark: SparkSession, data_dir: str, output_root: str,
     return result
 
 
-def run_pipeline_and_check(spark: SparkSession, data_dir: str,
+def run_stages_and_check(spark: SparkSession, data_dir: str,
                            output_root: str | None = None) -> DataFrame:
     """Run the feature, seasonal, persona and replay jobs into one folder, then check it."""
     root = output_root or default_output_root(spark)
@@ -199,4 +199,4 @@ def business_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_output_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_pipeline_and_check(spark, data_dir)
+    return run_stages_and_check(spark, data_dir)

@@ -2,7 +2,7 @@
 
 Raw purchase lines arrive mostly as text; the reader declares their schema,
 refuses files that miss a required column, keeps ids as text and parses the
-three date columns. The small reference tables (replay phases, frozen model,
+three date columns. The small lookup tables (replay phases, frozen model,
 persona names, CRM actions, campaign playbook) are read with their own
 declared schemas.
 """
