@@ -130,3 +130,76 @@ SELECT feature, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std
   CASE WHEN avg(value) = 0 THEN NULL ELSE stddev_samp(value) / avg(value) END AS cv
 FROM long GROUP BY feature
 """
+
+CATEGORY_SUMMARY_SQL = f"""
+WITH c AS ({CLEAN_TRANSACTIONS_SQL}), k AS (SELECT * FROM c WHERE category IS NOT NULL),
+s AS (SELECT category, sum(sales) AS revenue, count(DISTINCT customer_id) AS n_customers,
+        count(DISTINCT ticket_id) AS n_tickets,
+        CASE WHEN sum(sales) = 0 THEN NULL ELSE sum(discount) / sum(sales) END AS discount_rate,
+        sum(sales) / count(DISTINCT ticket_id) AS revenue_per_ticket,
+        sum(sales) / (SELECT sum(sales) FROM k) AS revenue_share
+      FROM k GROUP BY category)
+SELECT *, CAST(row_number() OVER (ORDER BY revenue DESC, category) AS INTEGER) AS rank FROM s
+"""
+
+TOP_CATEGORIES_PER_CHANNEL_SQL = f"""
+WITH c AS ({CLEAN_TRANSACTIONS_SQL}),
+s AS (SELECT channel, category, sum(sales) AS revenue FROM c WHERE category IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT channel, CAST(row_number() OVER (PARTITION BY channel ORDER BY revenue DESC, category)
+        AS INTEGER) AS rank, category, revenue FROM s)
+SELECT * FROM r WHERE rank <= 3
+"""
+
+PREMIUM_BRANDS_SQL = f"""
+WITH c AS ({CLEAN_TRANSACTIONS_SQL}),
+b AS (SELECT brand, count(DISTINCT customer_id) AS n_customers,
+        sum(sales) / count(DISTINCT ticket_id) AS revenue_per_ticket
+      FROM c WHERE brand IS NOT NULL GROUP BY brand HAVING count(DISTINCT customer_id) >= 100),
+r AS (SELECT CAST(row_number() OVER (ORDER BY revenue_per_ticket DESC, brand) AS INTEGER) AS rank, *
+      FROM b)
+SELECT rank, brand, n_customers, revenue_per_ticket,
+  (SELECT sum(sales) / count(DISTINCT ticket_id) FROM c) AS baseline
+FROM r WHERE rank <= 10
+"""
+
+CUSTOMER_FLAG_SHARES_SQL = f"""
+WITH store AS ({CUSTOMER_FEATURE_STORE_SQL}),
+f AS (SELECT count(*) AS n,
+        count(*) FILTER (WHERE unique_brands = 1) AS single_brand,
+        count(*) FILTER (WHERE curiosity_score >= 70) AS curious,
+        count(*) FILTER (WHERE is_omnichannel = 1) AS omnichannel,
+        count(*) FILTER (WHERE pct_online = 1) AS online_only,
+        count(*) FILTER (WHERE trend_spend_monthly > 0) AS growing,
+        count(*) FILTER (WHERE trend_spend_monthly < 0) AS shrinking FROM store)
+SELECT flag, n_customers, n_customers / n AS share FROM (
+  SELECT 'single_brand' AS flag, single_brand AS n_customers, n FROM f
+  UNION ALL SELECT 'curious', curious, n FROM f UNION ALL SELECT 'omnichannel', omnichannel, n FROM f
+  UNION ALL SELECT 'online_only', online_only, n FROM f UNION ALL SELECT 'growing', growing, n FROM f
+  UNION ALL SELECT 'shrinking', shrinking, n FROM f)
+"""
+
+GENERATION_PROFILE_SQL = f"""
+WITH store AS ({CUSTOMER_FEATURE_STORE_SQL})
+SELECT age_generation, count(*) AS n_customers, avg(monetary) AS monetary,
+  avg(CAST(frequency AS DOUBLE)) AS frequency, avg(avg_basket) AS avg_basket,
+  avg(curiosity_score) AS curiosity_score, avg(pct_online) AS pct_online
+FROM store GROUP BY age_generation
+"""
+
+LEGACY_SEGMENT_PROFILE_SQL = f"""
+WITH store AS ({CUSTOMER_FEATURE_STORE_SQL})
+SELECT legacy_segment, count(*) AS n_customers, count(*) / (SELECT count(*) FROM store) AS share,
+  avg(CAST(recency_days AS DOUBLE)) AS recency_days, avg(CAST(frequency AS DOUBLE)) AS frequency,
+  avg(monetary) AS monetary, avg(avg_basket) AS avg_basket, avg(discount_ratio) AS discount_ratio,
+  avg(curiosity_score) AS curiosity_score, avg(pct_online) AS pct_online
+FROM store GROUP BY ROLLUP (legacy_segment)
+"""
+
+COHORT_CATEGORY_SPEND_SQL = f"""
+WITH store AS ({CUSTOMER_FEATURE_STORE_SQL}), c AS ({CLEAN_TRANSACTIONS_SQL}),
+k AS (SELECT c.* FROM c WHERE customer_id IN (SELECT customer_id FROM store WHERE curiosity_score >= 70)
+      AND category IS NOT NULL AND txn_date < DATE '2025-07-01')
+SELECT category, sum(sales) AS revenue, count(DISTINCT customer_id) AS n_customers,
+  sum(sales) / (SELECT sum(sales) FROM k) AS share
+FROM k GROUP BY category
+"""

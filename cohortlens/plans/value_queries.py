@@ -136,3 +136,48 @@ SELECT n_dormant, dormant_revenue, dormant_revenue / 9 AS monthly, dormant_reven
   CASE WHEN n_dormant = 0 THEN NULL ELSE (n_dormant * 0.15 * 80) / (n_dormant * 0.5) END AS gain_to_cost
 FROM a
 """
+
+DECLINING_BY_SEGMENT_SQL = f"""
+WITH {SCORED_STORE_CTES}
+SELECT cluster, count(*) FILTER (WHERE trend_spend_monthly < -5) AS n_declining,
+  100.0 * count(*) FILTER (WHERE trend_spend_monthly < -5) / count(*) AS pct_declining,
+  coalesce(sum(monetary) FILTER (WHERE trend_spend_monthly < -5), 0.0) AS declining_revenue
+FROM scored GROUP BY ROLLUP (cluster)
+"""
+
+CHURN_RISK_FLAGS_SQL = f"""
+WITH {SCORED_STORE_CTES}
+SELECT customer_id, cluster, recency_days > 90 OR discount_ratio > 0.25 AS at_risk,
+  CASE WHEN recency_days > 90 AND discount_ratio > 0.25 THEN 'both'
+       WHEN recency_days > 90 THEN 'dormant' WHEN discount_ratio > 0.25 THEN 'discount_dependent' END
+    AS reason,
+  CASE WHEN recency_days > 90 OR discount_ratio > 0.25 THEN 'retention_offer' END AS action
+FROM scored
+"""
+
+SEGMENT_SCORECARD_SQL = f"""
+WITH {SCORED_STORE_CTES},
+s AS (SELECT cluster, count(*) AS n_customers, sum(monetary) AS revenue, avg(monetary) AS monetary,
+        avg(CAST(frequency AS DOUBLE)) AS frequency, avg(avg_basket) AS avg_basket,
+        avg(CAST(recency_days AS DOUBLE)) AS recency_days, avg(discount_ratio) AS discount_ratio,
+        avg(pct_online) AS pct_online, avg(curiosity_score) AS curiosity_score,
+        avg(CAST(tenure_days AS DOUBLE)) AS tenure_days, avg({_CLV}) AS mean_clv,
+        count(*) FILTER (WHERE recency_days > 90) AS n_dormant
+      FROM scored GROUP BY ROLLUP (cluster))
+SELECT s.cluster, CASE WHEN s.cluster IS NULL THEN 'All customers'
+    ELSE coalesce(p.name, 'Persona ' || CAST(s.cluster AS VARCHAR)) END AS name,
+  n_customers, revenue, monetary, frequency, avg_basket, recency_days, discount_ratio, pct_online,
+  curiosity_score, tenure_days, mean_clv, n_dormant
+FROM s LEFT JOIN persona_names p ON p.cluster = s.cluster
+"""
+
+OMNICHANNEL_OPPORTUNITY_SQL = f"""
+WITH store AS ({CUSTOMER_FEATURE_STORE_SQL}),
+m AS (SELECT quantile_cont(monetary, 0.5) AS median FROM store),
+a AS (SELECT count(*) FILTER (WHERE nb_channels = 1 AND monetary > median) AS n_targets, median,
+        avg(monetary) FILTER (WHERE is_omnichannel = 1) AS mean_omni,
+        avg(monetary) FILTER (WHERE nb_channels = 1) AS mean_single
+      FROM store, m GROUP BY median)
+SELECT n_targets, median, mean_omni, mean_single, n_targets * 0.1 * (mean_omni - mean_single) AS gain
+FROM a
+"""
