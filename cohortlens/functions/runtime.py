@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import sys
+import tempfile
 
-from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ship_by_value(module_name: str) -> None:
@@ -16,25 +18,32 @@ def ship_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def checkpoint_dir(df: DataFrame) -> str | None:
-    """The reliable checkpoint folder the session names, if any."""
-    return df.sparkSession.sparkContext.getCheckpointDir()
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables that the whole cluster can read.
+
+    That is the session's checkpoint folder (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``). A session with local executors gets a
+    temporary folder if it names none; a cluster must name one.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="cohortlens-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several passes.
 
-    With a checkpoint folder (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``) the result is written there and the
-    lineage is cut, so a lost executor does not force recomputation from the
-    raw lines. Without one the result is persisted on local disk, which keeps
-    executor memory free for the plans that follow.
+    The result is written to the shared folder and its lineage is cut, so a
+    lost executor does not force recomputation from the raw lines.
     """
-    if checkpoint_dir(df):
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.DISK_ONLY)
-    out.count()
-    return out
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
