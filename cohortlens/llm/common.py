@@ -62,20 +62,6 @@ def sized_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(side) if side.limit(max_rows + 1).count() <= max_rows else side
 
 
-def store(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and read it from there.
-
-    A lost executor then costs only the tasks it was running. Without a
-    configured folder, Spark raises an error instead of using local disks.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            context.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
-
-
 def text_slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each slice holds about ``max_bytes`` of text, or one longer row."""
     for batch in batches:

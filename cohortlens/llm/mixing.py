@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.common import ship_package, sized_broadcast, store, word_count
+from cohortlens.functions.runtime import materialize
+from cohortlens.llm.common import ship_package, sized_broadcast, word_count
 
 MAX_COPIES = 3
 BLOCK_UNITS = 5_000
@@ -117,7 +118,7 @@ def choose(units: DataFrame, seed: int, block_units: int = BLOCK_UNITS) -> DataF
             counts = pending.groupBy("source_no").agg(F.ceil(F.count("*") / block_units).alias("blocks"))
             pending = pending.join(sized_broadcast(counts), "source_no")
             block = F.pmod(F.xxhash64("unit", F.lit(seed + len(done))), F.col("blocks")).cast("int")
-        settled = store(settle(pending.select("source_no", "unit", "size", "chance", block.alias("block")), last, seed))
+        settled = materialize(settle(pending.select("source_no", "unit", "size", "chance", block.alias("block")), last, seed))
         open_units = F.col("chance").between(CLOSE, 1 - CLOSE)
         done.append(settled.where(~open_units))
         if last:
@@ -143,11 +144,11 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     docs = docs.drop("size", "source_size", "target", "copies")
     size = word_count(F.col(f"`{text}`"))
     unit = F.xxhash64(F.lit(seed), F.col(f"`{key}`"), F.col(f"`{source}`"), F.col("size"))
-    sizes = store(docs.select(F.col(f"`{source}`").alias("source"), F.col(f"`{key}`").alias("key"), size.alias("size"))
+    sizes = materialize(docs.select(F.col(f"`{source}`").alias("source"), F.col(f"`{key}`").alias("key"), size.alias("size"))
                   .groupBy("source", F.xxhash64(F.lit(seed), "key", "source", "size").alias("unit"))
                   .agg(F.sum("size").alias("size"), F.count("*").alias("units")))
     ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    targets = sized_broadcast(store(source_targets(sizes, weights, max_copies).withColumn("ratio", ratio)))
+    targets = sized_broadcast(materialize(source_targets(sizes, weights, max_copies).withColumn("ratio", ratio)))
     units = (sizes.join(targets.drop("units"), sizes["source"].eqNullSafe(targets["source"]))
              .select("source_no", "unit", "size", (F.col("ratio") - F.floor("ratio")).alias("chance")))
     chosen = sized_broadcast(choose(units, seed))

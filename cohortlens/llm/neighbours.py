@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.common import ship_package, store
+from cohortlens.functions.runtime import materialize
+from cohortlens.llm.common import ship_package
 
 #: Vectors from which centroids and the visited share are learnt, at most.
 SAMPLE_VECTORS = 8_192
@@ -134,7 +135,7 @@ def search(vectors: DataFrame, is_query, key: str = "vec_id", vector: str = "emb
                 yield batch.assign(a=a.astype("int32"), b=b.astype("int32"))
 
     types = f"id {dict(vectors.dtypes)[key]}, vector array<double>, is_query boolean, a int, b int"
-    placed = store(rows.mapInPandas(place, types))
+    placed = materialize(rows.mapInPandas(place, types))
     counts = np.zeros((len(books.left), len(books.right)))
     for row in placed.groupBy("a", "b").count().collect():  # one row per cell, CENTROIDS squared at most
         counts[row["a"], row["b"]] = row["count"]

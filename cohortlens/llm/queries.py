@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe, licenses, mixing, neighbours, quality, sharding, spans, toxicity
+from cohortlens.llm import bpe, licenses, lines, mixing, neighbours, quality, sharding, shingles, spans, toxicity
 from cohortlens.llm.common import read_table
 
 #: Every 5th document by this remainder is never trained on.
@@ -91,3 +91,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix with weights 1, 2, 3, repeating over the sources, takes from every document."""
     mixed = mixing.mix(read_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document or line holds: doc_id, text, removed, n_removed."""
+    docs = lines.drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return docs.withColumn("n_removed", F.size("removed"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 3-word shingles agree by 90 % or more: doc_id, n_shingles, component_id."""
+    return shingles.near_duplicates(read_table(spark, data_dir, "documents"))
