@@ -46,7 +46,7 @@ def shuffle_into_shards(docs: DataFrame, keys: list[str], text: str = "text", sh
     buckets = (size or 0) // bucket_bytes + 1
     bucket = scatter_key(keys, seed, buckets)
     scattered = docs.select(bucket.alias("bucket"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("record")) \
-        .repartition(buckets, "bucket")
+        .repartitionById(buckets, "bucket")
     order = [F.col("record").getField(k) for k in keys]
     shuffled = (scattered.sortWithinPartitions("bucket", *order).groupBy("bucket")
                 .agg(F.collect_list("record").alias("records"))
