@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,10 @@ from pyspark.sql import types as T
 
 from cohortlens.llm.common import ship_package, text_slices, with_columns
 
+SEPARATORS = regex.compile("[\x1c-\x1f]")
+
 #: Words kept with their tokens by each Python worker.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 def byte_symbols() -> list[str]:
@@ -36,15 +38,19 @@ def byte_symbols() -> list[str]:
 
 
 class WordCache(dict):
-    """Results of ``make`` by word; cleared when full."""
+    """Results of ``make`` (bytes) by word. When it is full, words not used since the last time go."""
 
     def __init__(self, make):
         super().__init__()
         self.make = make
+        self.older: dict = {}
 
     def __missing__(self, word: str):
-        value = self.make(word)
+        value = self.older.get(word)
+        if value is None:
+            value = self.make(word)
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
         if len(word) <= 64:
             self[word] = value
@@ -63,14 +69,14 @@ class TokenAutomaton:
         self.pieces = regex.compile(split["pattern"]["Regex"]).findall
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.to_symbols = dict(enumerate(byte_symbols()))
-        size = max([*self.ids.values(), *self.special.values()]) + 1
-        self.labels = [""] * size
-        for label, number in chain(self.ids.items(), self.special.items()):
-            self.labels[number] = label
-        self.spans: dict[str, int] = {}
+        size = max(self.ids.values()) + 1
+        lengths: dict[str, set[int]] = {}
         for label in self.ids:
             label = label.removesuffix(self.word_end)
-            self.spans[label[:3]] = max(len(label), self.spans.get(label[:3], 0))
+            if len(label) > 3:
+                lengths.setdefault(label[:4], {1, 2, 3}).add(len(label))
+        #: Lengths of the labels that begin with these four characters, longest first.
+        self.spans = {start: tuple(sorted(sizes, reverse=True)) for start, sizes in lengths.items()}
         self.born = [-1] * size
         self.parts: list[tuple[int, int] | None] = [None] * size
         self.fires: dict[tuple[int, int], int] = {}
@@ -105,13 +111,13 @@ class TokenAutomaton:
                 limit, state = self.born[state], self.parts[state][1]
             else:
                 limit, label = self.born[label] + 1, self.parts[label][0]
-        if len(self.arcs) > 4 * CACHED_WORDS:
+        if len(self.arcs) > 2 * CACHED_WORDS:
             self.arcs.clear()
         self.arcs[cell] = is_open
         return is_open
 
-    def encode_piece(self, piece: str) -> list[int]:
-        """Labels of the one path that spells ``piece``.
+    def encode_piece(self, piece: str) -> bytes:
+        """Labels of the one path that spells ``piece``, as 32-bit integers.
 
         Follows the longest open arc first and steps back from dead ends. As a
         prefix has one path only, a position that failed never needs another try.
@@ -122,49 +128,64 @@ class TokenAutomaton:
         path: list[int] = []
         starts: list[int] = []
         dead: set[int] = set()
-        at, reach, state = 0, end, -1
+        at, limit, state = 0, end, -1
         while at < end:
-            for to in range(min(end, at + reach, at + spans.get(symbols[at:at + 3], 2)), at, -1):
-                label = ids.get(symbols[at:to] if to < end else symbols[at:])
-                if label is None or to in dead:
+            for size in spans.get(symbols[at:at + 4], (3, 2, 1)):
+                to = at + size
+                if to > limit or (label := ids.get(symbols[at:to] if to < end else symbols[at:])) is None:
                     continue
-                if state < 0 or (arcs[state, label] if (state, label) in arcs else self.has_arc(state, label)):
+                if (state < 0 or (arcs[state, label] if (state, label) in arcs else self.has_arc(state, label))) and to not in dead:
                     path.append(label)
                     starts.append(at)
-                    at, reach, state = to, end, label
+                    at, limit, state = to, end, label
                     break
             else:
                 dead.add(at)
                 path.pop()
-                start = starts.pop()
-                at, reach, state = start, at - start - 1, path[-1] if path else -1
-        return path
+                at, limit = starts.pop(), at - 1
+                state = path[-1] if path else -1
+        return array("i", path).tobytes()
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
+    def encode_word(self, word: str) -> bytes:
         """Tokens of a run of characters without white space."""
-        lowered = "".join(map(str.lower, unicodedata.normalize("NFC", word)))
-        return tuple(chain.from_iterable(map(self.by_piece.__getitem__, self.pieces(lowered))))
+        lowered = word.lower() if word.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", word)))
+        return b"".join(map(self.by_piece.__getitem__, self.pieces(lowered)))
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> bytes:
+        """Tokens of ``text`` as 32-bit integers, the form in which they are cached and joined."""
         if self.specials and "<|" in text:
-            parts = self.specials.split(text)
-            return [i for p in parts for i in ([self.special[p]] if p in self.special else self.encode_plain(p))]
+            return b"".join(array("i", [self.special[part]]).tobytes() if part in self.special else self.encode_plain(part)
+                            for part in self.specials.split(text))
         return self.encode_plain(text)
 
-    def encode_plain(self, text: str) -> list[int]:
+    def encode_plain(self, text: str) -> bytes:
         # str.split also cuts at the four separators U+001C to U+001F, which are not white space here.
-        found = text.split() if text.isprintable() or not regex.search("[\x1c-\x1f]", text) else regex.split(r"\s+", text)
-        return list(chain.from_iterable(map(self.words.__getitem__, found)))
+        found = regex.split(r"\s+", text) if SEPARATORS.search(text) else text.split()
+        return b"".join(map(self.words.__getitem__, found))
+
+
+def label_table(spec: dict) -> pa.Array:
+    """The label of every token by its number."""
+    numbers = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    labels = [""] * (max(numbers.values()) + 1)
+    for label, number in numbers.items():
+        labels[number] = label
+    return pa.array(labels)
+
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The arc labels of each row, joined by a space."""
-        labels = pa.array(self.labels).take(ids.flatten())
-        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), labels), " ")
+def emit_labels(ids: pa.ListArray, table: pa.Array) -> pa.Array:
+    """The arc labels of each row, joined by a space."""
+    lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), table.take(ids.flatten())), " ")
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
+def labels(spec: str) -> pa.Array:
+    return label_table(json.loads(spec))
+
+
+@lru_cache(maxsize=1)
 def automaton(spec: str) -> TokenAutomaton:
     """One automaton for each vocabulary and Python worker."""
     return TokenAutomaton(json.loads(spec))
@@ -188,10 +209,10 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = automaton(shared.value)
-        for batch in text_slices(batches, text):
-            found = [tokens.encode(t) if t else [] for t in batch.column(text).to_pylist()]
-            offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
-            flat = np.fromiter(chain.from_iterable(found), np.int32, offsets[-1])
+        for batch in text_slices(batches, text, 4 << 20):
+            found = [tokens.encode(t) if t else b"" for t in batch.column(text).to_pylist()]
+            offsets = np.concatenate([[0], np.cumsum([len(f) // 4 for f in found])]).astype(np.int32)
+            flat = np.frombuffer(b"".join(found), np.int32)
             yield with_columns(batch, token_ids=pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)))
 
     return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
@@ -204,8 +225,7 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "token_ids") -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = automaton(shared.value)
         for batch in batches:
-            yield with_columns(batch, decoded=tokens.decode(batch.column(ids)))
+            yield with_columns(batch, decoded=emit_labels(batch.column(ids), labels(shared.value)))
 
     return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField("decoded", T.StringType())]))

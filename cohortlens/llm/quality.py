@@ -26,27 +26,28 @@ STOP_WORDS = (
 
 
 class Rule(NamedTuple):
-    """A document passes when ``low <= value <= high``; an open end is None.
+    """A document passes when ``low <= part / whole <= high``; an open end is None.
 
-    ``value`` is a SQL expression over the measures. Texts of fewer than
-    ``from_words`` words are too short for the ratio and pass.
+    ``part`` and ``whole`` are measures. Texts of fewer than ``from_words`` words
+    are too short for the ratio and pass.
     """
 
     name: str
-    value: str
+    part: str
+    whole: str
     low: float | None
     high: float | None
     from_words: int = 0
 
 
 RULES = (
-    Rule("word_length", "word_chars / n_words", 2.0, 15.0),
-    Rule("symbols", "n_symbols / n_words", None, 0.1),
-    Rule("exclamations", "n_exclamations / n_words", None, 0.2),
-    Rule("stop_words", "n_stop_words / n_words", 0.01, None, 100),
-    Rule("duplicate_lines", "n_dup_lines / n_lines", None, 0.3),
-    Rule("ellipsis_lines", "n_ellipsis_lines / n_lines", None, 0.3, 50),
-    Rule("bullet_lines", "n_bullet_lines / n_lines", None, 0.9, 50),
+    Rule("word_length", "word_chars", "n_words", 2.0, 15.0),
+    Rule("symbols", "n_symbols", "n_words", None, 0.1),
+    Rule("exclamations", "n_exclamations", "n_words", None, 0.2),
+    Rule("stop_words", "n_stop_words", "n_words", 0.01, None, 100),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines", None, 0.3),
+    Rule("ellipsis_lines", "n_ellipsis_lines", "n_lines", None, 0.3, 50),
+    Rule("bullet_lines", "n_bullet_lines", "n_lines", None, 0.9, 50),
 )
 
 MIN_WORDS = 10
@@ -101,20 +102,31 @@ def measures(text: Column) -> Column:
                         repeated_window_words(tokens).alias("n_repeat_words"))
 
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
-    return F.struct(let(words(text), of_words).alias("w"), let(lines, of_lines).alias("l"),
-                    count(SYMBOLS)("n_symbols"), count("!")("n_exclamations"))
+    of_text = F.struct(let(words(text), of_words).alias("w"), let(lines, of_lines).alias("l"))
+    return let(of_text, lambda t: F.struct(
+        *[t["w"][m].alias(m) for m in ("n_words", "word_chars", "n_repeat_words", "n_stop_words")],
+        *[t["l"][m].alias(m) for m in ("n_lines", "n_dup_lines", "n_ellipsis_lines", "n_bullet_lines")],
+        count(SYMBOLS)("n_symbols"), count("!")("n_exclamations")))
 
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words",
             "n_exclamations", "n_lines", "n_ellipsis_lines", "n_bullet_lines")
 
 
-def failed(rule: Rule) -> Column:
-    value = F.expr(f"try_divide({rule.value.replace(' / ', ', ')})")
-    bounds = [value < rule.low] if rule.low is not None else []
-    bounds += [value > rule.high] if rule.high is not None else []
-    outside = bounds[0] if len(bounds) == 1 else bounds[0] | bounds[1]
-    return F.coalesce(outside, F.lit(False)) & (F.col("n_words") >= rule.from_words)
+def failed(rule: Rule, found: Column) -> Column:
+    value = F.try_divide(found[rule.part], found[rule.whole])
+    inside = F.lit(True) if rule.low is None else value >= rule.low
+    inside = inside if rule.high is None else inside & (value <= rule.high)
+    return ~F.coalesce(inside, F.lit(True)) & (found["n_words"] >= rule.from_words)
+
+
+def verdict(found: Column, rules: tuple[Rule, ...]) -> Column:
+    """The measures with the outcome of all rules: one struct, so that its user computes the measures once."""
+    base = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
+    names = F.array_compact(F.array(*[F.when(failed(r, found), F.lit(r.name)) for r in rules]))
+    return let(F.struct(base.alias("base"), names.alias("names")), lambda v: F.struct(
+        *[found[m].alias(m) for m in MEASURES], v["base"].alias("base_failed"), v["names"].alias("failed_rules"),
+        (~v["base"] & (F.size(v["names"]) == 0)).alias("kept")))
 
 
 def judge(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -127,10 +139,6 @@ def judge(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES)
     are replaced. Extra columns pass through.
     """
     added = (*MEASURES, "base_failed", "failed_rules", "kept")
-    rest = [c for c in docs.columns if c.lower() not in added]
-    measured = docs.select(*[F.col(f"`{c}`") for c in rest], measures(F.col(f"`{text}`")).alias("__m"))
-    flat = measured.select(*[F.col(f"`{c}`") for c in rest], "__m.w.*", "__m.l.*", "__m.n_symbols", "__m.n_exclamations")
-    base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    names = F.array_compact(F.array(*[F.when(failed(r), F.lit(r.name)) for r in rules]))
-    return flat.select(*[F.col(f"`{c}`") for c in rest], *MEASURES, base.alias("base_failed"), names.alias("failed_rules")) \
-        .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+    rest = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in added]
+    judged = let(measures(F.col(f"`{text}`")), lambda found: verdict(found, rules))
+    return docs.select(*rest, judged.alias("__judged")).select(*rest, "__judged.*")

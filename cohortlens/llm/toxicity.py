@@ -48,7 +48,7 @@ class WordHashes(dict):
 
     def __missing__(self, word: str) -> int:
         value = sum(bucket(part) << 16 * place for place, part in enumerate((word, "4" + word[:4], "6" + word[:6])))
-        if len(self) >= 500_000:
+        if len(self) >= 200_000:
             self.clear()
         self[word] = value
         return value

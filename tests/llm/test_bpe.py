@@ -4,6 +4,7 @@ import json
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -33,4 +34,4 @@ def test_random_strings(library):
     pool = "aab'sdlltvemre ΣσςİıßŒœéè́̈Å日本語٣४½²\x1c\x1f\x85\xa0 ​　🙂👍🏽!!??\x00\x07ǅẞ"
     for _ in range(5_000):
         text = "".join(rng.choices(pool, k=rng.randint(0, 14))) + rng.choice(["", "aaaaaaa", "<|endoftext|>", "it's", "nnnn!"])
-        assert automaton.encode(text) == library.encode(text, add_special_tokens=False).ids, text
+        assert np.frombuffer(automaton.encode(text), np.int32).tolist() == library.encode(text, add_special_tokens=False).ids, text
