@@ -61,13 +61,16 @@ def canonical_id(c: str | Column) -> Column:
     exact decimal, never through binary floating point, so 19-digit ids keep
     every digit. Any other text stays trimmed; null stays null.
     """
-    t = F.trim(col(c))
+    t = F.btrim(col(c), F.lit(" \t\n\r\f\v"))
     is_number = t.rlike(NUMBER_REGEX)
     whole = t.try_cast("decimal(38,0)")
     fine = t.try_cast("decimal(38,18)")
     # Compare at the fine scale: a mixed-scale comparison would round first.
     same = fine == whole.cast("decimal(38,18)")
-    integral = is_number & whole.isNotNull() & F.coalesce(same, F.lit(True))
+    # Too long for the fine scale: integral if the exponent covers all digits after the point.
+    digits = F.length(F.regexp_extract(t, r"\.(\d*?)0*([eE]|$)", 1))
+    exponent = F.coalesce(F.regexp_extract(t, r"[eE]([+-]?\d+)$", 1).try_cast("int"), F.lit(0))
+    integral = is_number & whole.isNotNull() & F.coalesce(same, digits <= exponent)
     return F.when(integral, whole.cast("string")).otherwise(t)
 
 

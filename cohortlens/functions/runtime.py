@@ -46,14 +46,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+INPUT_PARTITIONS_CONF = "spark.cohortlens.input.partitions"
 
-    A large input already arrives in many splits and is returned unchanged (no
-    shuffle); a small file with a single row group would otherwise make one
-    task do all the parsing and cleaning.
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan out to as many partitions as ``INPUT_PARTITIONS_CONF`` says; by default, leave it as it is.
+
+    For a table kept in one file that Spark can't split, which one task would otherwise clean alone.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -262,11 +262,14 @@ def davies_bouldin(vectors: DataFrame) -> DataFrame:
 def hash_sample(df: DataFrame, size: int, seed: int = 42, key: str = "customer_id") -> DataFrame:
     """A uniform sample of ``size`` rows: the smallest seeded hashes of the key.
 
-    Planned as a bounded top-k (each task keeps ``size`` rows), so it is
-    deterministic and independent of partitioning.
+    Deterministic and independent of partitioning. Hashes above a bound under
+    which ``size`` rows are expected (with a margin of ten standard deviations) are left out
+    before the sort, so that tasks pass on little more than the sample.
     """
+    share = min(1.0, (size + 10 * size ** 0.5 + 10) / max(1, df.count()))
     h = F.xxhash64(F.lit(seed), F.col(key))
-    return df.withColumn("__h", h).orderBy("__h", key).limit(size).drop("__h")
+    near = df.withColumn("__h", h).where(F.col("__h") <= min(2**63 - 1, int(share * 2**64) - 2**63))
+    return near.orderBy("__h", key).limit(size).drop("__h")
 
 
 def _silhouette_scores(sample: np.ndarray, labels: np.ndarray):

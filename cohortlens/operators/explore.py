@@ -51,21 +51,45 @@ def feature_histogram(store: DataFrame, features: Sequence[str] = (
                                            F.avg("value").alias("clipped_mean"))
     med = exact_percentiles(clipped, "value", [0.5], ["feature"]).select(
         "feature", F.col("value").alias("clipped_median"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(bins)
+    span = F.col("hi") - F.col("lo")
+
+    def edge(number: Column) -> Column:
+        return F.col("lo") + span * number / F.lit(bins)
+
     binned = (clipped.join(F.broadcast(spans), "feature", "inner")
               .withColumn("bin", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-                  F.least(F.floor((F.col("value") - F.col("lo")) / width).cast("int") + 1,
+                  # Multiplied first, so that a value on an inner edge lands in the upper bin.
+                  F.least(F.floor((F.col("value") - F.col("lo")) * F.lit(bins) / span).cast("int") + 1,
                           F.lit(bins))))
               .groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("n_customers")))
     grid = spans.join(med, "feature", "left").select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return (grid.join(binned, ["feature", "bin"], "left")
-            .select("feature", "bin", (F.col("lo") + (F.col("bin") - 1) * width).alias("bin_low"),
-                    (F.col("lo") + F.col("bin") * width).alias("bin_high"),
+            .select("feature", "bin", edge(F.col("bin") - 1).alias("bin_low"), edge(F.col("bin")).alias("bin_high"),
                     F.coalesce("n_customers", F.lit(0)).cast("bigint").alias("n_customers"),
                     "clipped_mean", "clipped_median"))
 
 
+def bounded_distributions(store: DataFrame, trend_bound: float = 200.0, trend_bins: int = 60,
+                          most_categories: int = 8) -> DataFrame:
+    """Customers by spend trend in equal bins between fixed bounds, and by number of categories up to a cap.
+
+    Trends outside the bounds count in the outer bins; empty bins have 0 customers.
+    """
+    trend = F.greatest(F.lit(-trend_bound), F.least(F.lit(trend_bound), F.round("trend_spend_monthly", 6)))
+    at = F.floor((trend + trend_bound) * trend_bins / (2 * trend_bound)).cast("int") + 1
+    counts = store.groupBy(F.least(at, F.lit(trend_bins)).alias("bin")).agg(F.count("*").alias("n"))
+    edges = [F.lit(-trend_bound) + (F.col("bin") + k) * (2 * trend_bound) / trend_bins for k in (-1, 0)]
+    trends = (store.sparkSession.range(1, trend_bins + 1).select(F.col("id").cast("int").alias("bin")).join(counts, "bin", "left")
+              .select(F.lit("trend_spend_monthly").alias("feature"), "bin", edges[0].alias("bin_low"), edges[1].alias("bin_high"),
+                      F.coalesce("n", F.lit(0)).cast("bigint").alias("n_customers")))
+    held = F.least(F.col("unique_categories"), F.lit(most_categories))
+    categories = store.groupBy(held.cast("int").alias("bin")).agg(F.count("*").alias("n_customers")).select(
+        F.lit("unique_categories").alias("feature"), "bin", F.col("bin").cast("double").alias("bin_low"),
+        F.col("bin").cast("double").alias("bin_high"), "n_customers")
+    return trends.unionByName(categories)
+
+
 DISTRIBUTION_COLUMNS = ("category", "channel", "market", "age_generation", "status")
 
 

@@ -177,8 +177,9 @@ def scored_replay(lines: DataFrame, phases: DataFrame, seed: DataFrame, model: S
     preceding ticket, else the seed cluster, else null.
     """
     plines = phase_lines(lines, phases)
-    idx = index if index is not None else seasonality_index(plines)
-    tickets = replay_tickets(plines, idx, online_markers)
+    # Two scans of the lines: one for the monthly index, one for the tickets.
+    idx = index if index is not None else materialize(seasonality_index(plines))
+    tickets = materialize(replay_tickets(plines, idx, online_markers))
     # Scored profiles are read twice by the previous-cluster scan: compute them once.
     profiles = materialize(incremental_profiles(tickets, seed, model, count_by, advance_tenure,
                                                 as_of))

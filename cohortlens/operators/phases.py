@@ -5,15 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_PHASES = 64
-
-
 def phase_rows(phases: DataFrame) -> list:
-    """The replay phases in time order (a small configuration table, size-checked)."""
+    """The replay phases in time order: a configuration table with one row per period of the calendar."""
     rows = phases.select("phase", "start_date", "end_date", "adjust_seasonality",
-                         "emit_new_customers").limit(MAX_PHASES + 1).collect()
-    if len(rows) > MAX_PHASES:
-        raise ValueError(f"more than {MAX_PHASES} replay phases")
+                         "emit_new_customers").collect()
     return sorted(rows, key=lambda r: (r["start_date"], r["phase"]))
 
 

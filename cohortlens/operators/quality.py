@@ -17,6 +17,7 @@ from cohortlens.config import CATEGORY_FIXED, CATEGORY_TYPO, UNKNOWN_GENDER_CODE
 from cohortlens.functions.columns import (
     any_date, canonical_id, clean_amount, parse_number, pct, ratio, us_date,
 )
+from cohortlens.functions.runtime import materialize
 from cohortlens.operators.phases import phase_columns, phase_rows
 
 CLEAN_COLUMNS = (
@@ -83,29 +84,6 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     return out.filter(F.col("txn_date").isNotNull())
 
 
-def clean_with_report(raw: DataFrame, log) -> DataFrame:
-    """``clean_transactions`` that also reports the rows dropped for their date.
-
-    The count is gathered by ``DataFrame.observe`` while the caller's action
-    runs (no extra pass over the data) and logged once that action finishes.
-    """
-    import threading
-
-    from pyspark.sql import Observation
-
-    seen = Observation("cleaning")
-    observed = raw.observe(seen, F.count_if(_txn_date(raw).isNull()).alias("undated"),
-                           F.count(F.lit(1)).alias("rows"))
-
-    def report():
-        metrics = seen.get
-        log.info("cleaning dropped %s of %s rows for an unreadable date",
-                 metrics.get("undated"), metrics.get("rows"))
-
-    threading.Thread(target=report, daemon=True).start()
-    return clean_transactions(observed)
-
-
 def count_undated_rows(raw: DataFrame) -> int:
     """Rows that cleaning drops for their date (an action; used for reporting)."""
     return raw.filter(_txn_date(raw).isNull()).count()
@@ -256,31 +234,18 @@ def validate_table(df: DataFrame, required: Sequence[str], not_null: Sequence[st
                    min_rows: int = 1, strict: bool = False) -> DataFrame:
     """One row per check: minimum rows, required columns present, no nulls.
 
-    With ``strict`` the checks are evaluated and a ``ValueError`` is raised if
-    any fails; otherwise the check rows are returned lazily.
+    All counts come from one scan. With ``strict`` the rows are written to the
+    shared folder, and then a ``ValueError`` is raised if any check failed.
     """
     present = set(df.columns)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"nn_{i}")
-             for i, c in enumerate(not_null) if c in present]
-    agg = df.agg(*aggs)
-    parts = [agg.select(F.lit("min_rows").alias("check"),
-                        F.greatest(F.lit(min_rows) - F.col("__rows"), F.lit(0)).cast("bigint")
-                        .alias("n_bad"))]
-    spark = df.sparkSession
-    static = [(f"present:{c}", 0 if c in present else 1) for c in required]
-    static += [(f"not_null:{c}", 1) for c in not_null if c not in present]
-    if static:
-        parts.append(spark.createDataFrame(static, "check string, n_bad bigint"))
-    for i, c in enumerate(not_null):
-        if c in present:
-            parts.append(agg.select(F.lit(f"not_null:{c}").alias("check"),
-                                    F.col(f"nn_{i}").cast("bigint").alias("n_bad")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = out.select("check", (F.col("n_bad") == 0).alias("passed"), "n_bad")
+    bad = {"min_rows": F.greatest(F.lit(min_rows) - F.count(F.lit(1)), F.lit(0))}
+    bad |= {f"present:{c}": F.lit(int(c not in present)) for c in required}
+    bad |= {f"not_null:{c}": F.count_if(F.col(c).isNull()) if c in present else F.lit(1) for c in not_null}
+    counts = df.agg(F.array(*[F.struct(F.lit(name).alias("check"), n.cast("bigint").alias("n_bad"))
+                              for name, n in bad.items()]).alias("checks"))
+    out = counts.select(F.inline("checks")).select("check", (F.col("n_bad") == 0).alias("passed"), "n_bad")
     if strict:
+        out = materialize(out)
         failed = [r["check"] for r in out.filter(~F.col("passed")).collect()]
         if failed:
             raise ValueError(f"table checks failed: {failed}")

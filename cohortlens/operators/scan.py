@@ -9,6 +9,10 @@ bucket totals, one row per bucket, are scanned per key and carried back as
 offsets. The per-key window then sees at most one row per bucket, a number
 bounded by the calendar and the prefix alphabet rather than by data volume.
 
+Rows that arrive partitioned by the key alone (after a join, say) would satisfy
+Spark for the finer window too and stay in one task, so they are dealt out by
+the full window key first.
+
 Because the bucket columns are a prefix of the sort order (and a text prefix
 sorts consistently with the full text), the results equal a plain
 per-key window.
@@ -30,7 +34,7 @@ def running_totals(df: DataFrame, key: str, bucket: Sequence[str], rest: Sequenc
                    values: Mapping[str, Column]) -> DataFrame:
     """Add inclusive running sums of ``values`` in ``(bucket..., rest...)`` order per ``key``."""
     w_in = _within(key, bucket, rest).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    staged = df.withColumns({f"__v_{n}": c for n, c in values.items()})
+    staged = df.withColumns({f"__v_{n}": c for n, c in values.items()}).repartition(key, *bucket)
     inner = staged.withColumns({f"__in_{n}": F.sum(f"__v_{n}").over(w_in) for n in values})
     totals = staged.groupBy(key, *bucket).agg(*[F.sum(f"__v_{n}").alias(f"__t_{n}") for n in values])
     w_b = Window.partitionBy(key).orderBy(*bucket).rowsBetween(Window.unboundedPreceding, -1)
@@ -45,7 +49,7 @@ def previous_value(df: DataFrame, key: str, bucket: Sequence[str], rest: Sequenc
                    column: str, alias: str) -> DataFrame:
     """Add ``alias``: ``column`` of the preceding row in ``(bucket..., rest...)`` order per key."""
     w_in = _within(key, bucket, rest)
-    inner = df.withColumns({"__lag": F.lag(column).over(w_in),
+    inner = df.repartition(key, *bucket).withColumns({"__lag": F.lag(column).over(w_in),
                             "__first": F.row_number().over(w_in) == 1})
     last = df.groupBy(key, *bucket).agg(
         F.max_by(column, F.struct(*rest)).alias("__last"))

@@ -167,7 +167,7 @@ def segment_scorecard(scored: DataFrame, names: DataFrame, rates: ValueRates = R
         *[F.avg(F.col(k).cast("double")).alias(k) for k in SCORECARD_KPIS],
         F.avg(clv_column(rates)).alias("mean_clv"),
         F.count_if(_dormant(rates)).alias("n_dormant"))
-    out = per.join(F.broadcast(names), "cluster", "left")
+    out = per.join(names, "cluster", "left")
     name = F.when(F.col("cluster").isNull(), F.lit("All customers")).otherwise(
         persona_name(F.col("name"), F.col("cluster")))
     return out.select(F.col("cluster").cast("int"), name.alias("name"), "n_customers", "revenue",
@@ -207,7 +207,7 @@ def crm_savings(events: DataFrame, scored: DataFrame, actions: DataFrame,
     means = scored.groupBy(F.col("cluster").alias("from_cluster")).agg(
         F.avg("monetary").alias("__origin"))
     overall = scored.select(F.avg("monetary")).scalar()
-    acts = F.broadcast(actions.select("direction", "retention_48h", "retention_30d",
+    acts = (actions.select("direction", "retention_48h", "retention_30d",
                                       "cost_per_client"))
     e = (events.join(acts, "direction", "inner")
          .join(F.broadcast(means), "from_cluster", "left"))  # one row per cluster
@@ -238,7 +238,7 @@ def intervention_timing_value(savings: DataFrame, actions: DataFrame,
         F.count_distinct("customer_id").alias("n_customers"),
         F.sum("saving_48h").alias("saving_48h"), F.sum("saving_30d").alias("saving_30d"),
         F.sum("cost").alias("total_cost"))
-    return (per.join(F.broadcast(actions.select("direction", "action")), "direction", "left")
+    return (per.join(actions.select("direction", "action"), "direction", "left")
             .select("direction", "action", "n_customers", "saving_48h", "saving_30d", "total_cost",
                     ratio(F.col("saving_30d"), F.col("total_cost"), None).alias("roi"),
                     (F.col("saving_48h") - F.lit(rates.early_action_discount) * F.col("saving_30d"))
@@ -288,14 +288,14 @@ def customer_360(current: DataFrame, scored: DataFrame, names: DataFrame, events
     out = (current.select("customer_id", "cluster")
            .join(scored.select("customer_id", "monetary", "frequency"), "customer_id", "left")
            .join(hist, "customer_id", "left")
-           .join(F.broadcast(names), "cluster", "left"))
+           .join(names, "cluster", "left"))
     history = F.coalesce(F.col("history"), F.array().cast(
         "array<struct<date:date,ticket_id:string,from_cluster:int,to_cluster:int,direction:string>>"))
     last_dir = F.element_at(F.col("history"), -1).getField("direction")
     out = out.select("customer_id", F.col("cluster").cast("int"),
                      persona_name(F.col("name"), F.col("cluster")).alias("persona"),
                      "monetary", "frequency", history.alias("history"), last_dir.alias("last_direction"))
-    acts = F.broadcast(actions.select(F.col("direction").alias("last_direction"),
+    acts = (actions.select(F.col("direction").alias("last_direction"),
                                       F.col("action").alias("next_action")))
     return out.join(acts, "last_direction", "left").select(
         "customer_id", "cluster", "persona", "monetary", "frequency", "history", "last_direction",

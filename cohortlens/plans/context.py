@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import Calendar
-from cohortlens.functions.runtime import materialize, spread_small_input
+from cohortlens.functions.runtime import materialize, spread
 from cohortlens.operators import clustering, quality
 from cohortlens.operators.features import customer_feature_store
 from cohortlens.sources import tables
@@ -31,7 +31,7 @@ class RetailData:
     @cached_property
     def raw(self) -> DataFrame:
         """Raw lines exactly as stored (declared schema, dates still text)."""
-        return spread_small_input(tables.read_raw_lines(self.spark, self.path("purchase_lines")))
+        return spread(tables.read_raw_lines(self.spark, self.path("purchase_lines")))
 
     @cached_property
     def clean(self) -> DataFrame:

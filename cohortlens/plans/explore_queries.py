@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import explore
+from cohortlens.operators import explore, quality
+from cohortlens.operators.features import customer_feature_store
 from cohortlens.config import MODEL_FEATURES
 from cohortlens.plans.context import RetailData
 from cohortlens.plans.feature_queries import CUSTOMER_FEATURE_STORE_SQL
@@ -19,6 +20,13 @@ def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.feature_histogram(RetailData(spark, data_dir).train_store)
 
 
+def bounded_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend trends and numbers of categories of all customers with a purchase up to the reference day."""
+    d = RetailData(spark, data_dir)
+    full = quality.lines_between(quality.customer_lines(d.clean), end=d.calendar.as_of)
+    return explore.bounded_distributions(customer_feature_store(full, d.calendar.as_of))
+
+
 def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.value_distribution(RetailData(spark, data_dir).clean)
 

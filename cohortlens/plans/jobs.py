@@ -42,7 +42,7 @@ def run_feature_store_job(spark: SparkSession, data_dir: str,
     d = RetailData(spark, data_dir)
     out = _store(spark, output_root)
     cal = d.calendar
-    log.info("cleaning drops %d undated rows", quality.count_undated_rows(d.raw))
+    log.warning("cleaning drops %d undated rows", quality.count_undated_rows(d.raw))
     clean = materialize(d.clean)
     train = quality.train_lines(clean, cal.split_date)
     full = quality.lines_between(quality.customer_lines(clean), end=cal.as_of)

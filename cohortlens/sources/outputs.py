@@ -9,12 +9,11 @@ folder only becomes visible once Spark's commit has written ``_SUCCESS``.
 from __future__ import annotations
 
 import datetime as dt
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from cohortlens.functions.runtime import shared_folder
 
 OUTPUT_CONF = "spark.cohortlens.output.dir"
 
@@ -25,20 +24,9 @@ def new_run_id() -> str:
 
 
 def default_output_root(spark: SparkSession) -> str:
-    """Folder for job outputs: the session setting, else the checkpoint folder.
-
-    A local session without either gets a fresh scratch folder; a cluster
-    session must name a shared folder.
-    """
+    """Folder for job outputs: the session setting, else one in the shared folder."""
     conf = spark.conf.get(OUTPUT_CONF, None)
-    if conf:
-        return conf
-    ckpt = spark.sparkContext.getCheckpointDir()
-    if ckpt:
-        return ckpt.rstrip("/") + "/cohortlens-output"
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix="cohortlens-output-")
-    raise ValueError(f"set {OUTPUT_CONF} or a checkpoint folder for job outputs")
+    return conf if conf else f"{shared_folder(spark)}/cohortlens-output"
 
 
 class OutputStore:
@@ -63,22 +51,29 @@ class OutputStore:
         writer.save(path)
         return path
 
+    def runs(self, name: str) -> list[str]:
+        """Ids of the completed runs of ``name``, oldest first, on any storage that Spark can write to.
+
+        A table that was never written has none. Storage errors are raised, so
+        that they are not taken for a missing table.
+        """
+        context = self.spark.sparkContext
+        path_of = context._jvm.org.apache.hadoop.fs.Path
+        base = path_of(f"{self.root}/{name}")
+        files = base.getFileSystem(context._jsc.hadoopConfiguration())
+        if not files.exists(base):
+            return []
+        folders = [status.getPath() for status in files.listStatus(base)]
+        return sorted(f.getName().removeprefix("run=") for f in folders
+                      if f.getName().startswith("run=") and files.exists(path_of(f, "_SUCCESS")))
+
     def latest_path(self, name: str) -> str | None:
-        base = f"{self.root}/{name}"
-        local = base[len("file:"):] if base.startswith("file:") else base
-        if "://" not in base and os.path.isdir(local):
-            runs = sorted(d for d in os.listdir(local) if d.startswith("run=")
-                          and os.path.exists(os.path.join(local, d, "_SUCCESS")))
-            return f"{base}/{runs[-1]}" if runs else None
-        try:
-            listing = self.spark.read.format("binaryFile").load(base + "/run=*/_SUCCESS")
-            runs = sorted(r["path"].rsplit("/", 2)[-2] for r in listing.select("path").collect())
-        except Exception:
-            return None
-        return f"{base}/{runs[-1]}" if runs else None
+        runs = self.runs(name)
+        return f"{self.root}/{name}/run={runs[-1]}" if runs else None
 
-    def read(self, name: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
-        path = self.latest_path(name)
+    def read(self, name: str, fmt: str = "parquet", schema=None, run: str | None = None) -> DataFrame | None:
+        """The newest completed run of ``name`` (or the given one); None if there is none."""
+        path = f"{self.root}/{name}/run={run}" if run else self.latest_path(name)
         if path is None:
             return None
         reader = self.spark.read.format(fmt)

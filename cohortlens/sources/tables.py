@@ -10,6 +10,7 @@ declared schemas.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,6 +132,36 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
                          "purchase lines")
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw purchase lines from a folder of UTF-8 CSV files with header rows.
+
+    Columns are found by name in each file, so their order may differ. Every
+    field is read as text first and then given its declared type; an empty
+    field is null. Fields may hold quotes (doubled), commas and line breaks.
+    Raises ``MissingColumnError`` if any file lacks a required column.
+    """
+    files = [r["path"] for r in spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path).select("path").collect()]
+    parts: dict[tuple[str, ...], list[str]] = {}
+
+    def read(paths: list[str]):
+        return spark.read.options(header=True, quote='"', escape='"', multiLine=True, encoding="UTF-8", emptyValue="",
+                                  ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(paths)
+
+    for file in files:
+        header = read([file])
+        check_columns(header.schema, REQUIRED_LINE_COLUMNS, file)
+        parts.setdefault(tuple(header.columns), []).append(file)
+    typed = []
+    for names, paths in parts.items():
+        rows = read(paths)
+        typed.append(rows.select(*[
+            F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) if f.name in names else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in RAW_LINE_SCHEMA.fields]))
+    if not typed:
+        raise FileNotFoundError(f"no CSV files in {path}")
+    return reduce(DataFrame.unionByName, typed)
+
+
 def parse_line_dates(raw: DataFrame) -> DataFrame:
     """Parse the three date columns as ``M/d/yyyy``; other text becomes null."""
     return raw.withColumns({c: us_date(c) for c in RAW_DATE_COLUMNS if c in raw.columns})

@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,10 +58,13 @@ class MigrationStream:
         return f"{self.state}/{name}"
 
     def commits(self) -> DataFrame | None:
+        """Committed micro-batches, or None before the first. Any other read error stops the batch."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._p("commits"))
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def _committed(self) -> list:
         c = self.commits()
