@@ -27,7 +27,7 @@ from cohortlens.llm.common import ship_package, text_slices, with_columns
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 
 #: Words kept with their tokens by each Python worker.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 
 
 def byte_symbols() -> list[str]:
@@ -111,7 +111,7 @@ class TokenAutomaton:
                 limit, state = self.born[state], self.parts[state][1]
             else:
                 limit, label = self.born[label] + 1, self.parts[label][0]
-        if len(self.arcs) > 2 * CACHED_WORDS:
+        if len(self.arcs) > CACHED_WORDS:
             self.arcs.clear()
         self.arcs[cell] = is_open
         return is_open
@@ -197,13 +197,15 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, text: str = "text", decoded: bool = False) -> DataFrame:
     """Add ``token_ids``, the tokens of the whole text without special tokens of its own.
 
+    With ``decoded``, also add what ``decode`` would, in the same pass over the data.
+
     Null and empty texts give an empty list. ``vocabulary`` is the text of a
-    tokenizer file; an input column ``token_ids`` is replaced, others pass through.
+    tokenizer file; input columns of the added names are replaced, others pass through.
     """
-    docs = docs.drop("token_ids")
+    docs = docs.drop("token_ids", *["decoded"] * decoded)
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -213,9 +215,13 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
             found = [tokens.encode(t) if t else b"" for t in batch.column(text).to_pylist()]
             offsets = np.concatenate([[0], np.cumsum([len(f) // 4 for f in found])]).astype(np.int32)
             flat = np.frombuffer(b"".join(found), np.int32)
-            yield with_columns(batch, token_ids=pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)))
+            added = {"token_ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))}
+            if decoded:
+                added["decoded"] = emit_labels(added["token_ids"], labels(shared.value))
+            yield with_columns(batch, **added)
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
+    fields = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), *[T.StructField("decoded", T.StringType())] * decoded]
+    return docs.mapInArrow(run, T.StructType([*docs.schema, *fields]))
 
 
 def decode(docs: DataFrame, vocabulary: str, ids: str = "token_ids") -> DataFrame:

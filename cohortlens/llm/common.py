@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import shutil
 import tempfile
@@ -63,7 +64,11 @@ def sized_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFram
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each slice holds about ``max_bytes`` of text, or one longer row."""
+    """Cut record batches so that each slice holds about ``max_bytes`` of text, or one longer row.
+
+    After the last one, memory that is free but still held goes back to the
+    system: Python workers stay alive between tasks and share their machine.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         parts = np.cumsum(sizes, dtype=np.int64) // max_bytes
@@ -71,6 +76,11 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 8
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+        del batch
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
 
 
 def with_columns(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:

@@ -39,7 +39,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: doc_id, n_tokens and digests of the ids and of the decoded text."""
     vocabulary = bpe.read_vocabulary(vocabulary_path("word_bpe_49k.json"))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.encode(docs, vocabulary, decoded=True)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           sha256(ids).alias("ids_sha256"), sha256(F.col("decoded")).alias("decoded_sha256"))

@@ -155,11 +155,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             keys = [np.array([mixed(s, seed).sum(dtype=np.uint64) for s in sets]).view(np.int64) for seed in (3, 4)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, keys),
                                               list_array([signatures(s) for s in sets])], ["id", "n_shingles", "key_a", "key_b", "signatures"])
+        HASHES.clear()
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             sets = [shingles(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("component"), list_array(sets)], ["id", "component", "elements"])
+        HASHES.clear()
 
     signed = materialize(texts.mapInArrow(sign, "id long, n_shingles long, key_a long, key_b long, signatures array<long>"))
     # Documents with equal sets are one class, represented by its smallest key.

@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokens of every document, and the text that they decode to."""
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokens = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary), vocabulary)
+    tokens = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary, decoded=True)
     return tokens.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", "decoded")
 
 

@@ -26,6 +26,8 @@ def test_documents_encode_and_decode_like_the_library(odd_docs, odd_texts, no_do
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert row.token_ids == ids
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
+    once = bpe.encode(odd_docs, vocabulary, decoded=True).select("token_ids", "decoded").collect()
+    assert sorted(map(tuple, once)) == sorted((r.token_ids, r.decoded) for r in rows)
     assert bpe.decode(bpe.encode(no_docs, vocabulary), vocabulary).count() == 0
 
 
