@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 #: A word is a run of anything but ASCII white space (space, tab, line feed, VT, FF, CR).
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1_000
+
 #: Largest number of rows that ``sized_broadcast`` sends to every executor.
 BROADCAST_ROWS = 2_000_000
 
@@ -30,7 +33,11 @@ def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that Python tasks can import it.
 
     Imported modules stay loaded between tasks, and with them what they have cached.
+    Rows with whole texts are large, so fewer of them go to Python at a time,
+    unless the session has its own setting.
     """
+    if spark.conf.get(BATCH_CONF, None) is None:
+        spark.conf.set(BATCH_CONF, BATCH_ROWS)
     package = __name__.partition(".")[0]
     if not any(path.endswith(f"/{package}.zip") for path in spark.sparkContext.listFiles):
         source = os.path.abspath(__file__)
