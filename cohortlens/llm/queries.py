@@ -101,4 +101,4 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose 3-word shingles agree by 90 % or more: doc_id, n_shingles, component_id."""
-    return shingles.near_duplicates(read_table(spark, data_dir, "documents"))
+    return shingles.near_duplicates(read_table(spark, data_dir, "documents"), similarity=shingles.STRICT)

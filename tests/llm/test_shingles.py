@@ -1,20 +1,25 @@
 import random
+from functools import partial
 
 import numpy as np
+import pytest
 
 from cohortlens.llm import linking, shingles
+from cohortlens.llm.shingles import STRICT, Similarity
 
 
-def expected(docs):
+def expected(docs, similarity=STRICT):
+    size, percent = similarity
+
     def elements(text):
         words = (text or "").encode().lower().split()
-        return {tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+        return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
     sets, group = [elements(t) for _, t in docs], {key: key for key, _ in docs}
     for i, a in enumerate(sets):
         for j in range(i):
             b = sets[j]
-            if a and b and 100 * len(a & b) >= 90 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 old, new = sorted((group[docs[i][0]], group[docs[j][0]]), reverse=True)
                 group = {k: new if g == old else g for k, g in group.items()}
     return {key: (len(s), group[key]) for (key, _), s in zip(docs, sets)}
@@ -31,19 +36,24 @@ def similar_texts(rng, count):
     return docs
 
 
-def test_components_equal_brute_force(spark):
+@pytest.mark.parametrize("similarity", [STRICT, Similarity()])
+def test_components_equal_brute_force(spark, similarity):
     docs = similar_texts(random.Random(2), 400) + [(20_001, None), (20_002, ""), (20_003, " \n"), (20_004, "A B"), (20_005, "a b"), (20_006, "a b c")]
-    got = shingles.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(docs)
+    got = shingles.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), similarity=similarity).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(docs, similarity)
 
 
-def test_similar_sets_share_a_signature():
+@pytest.mark.parametrize("percent", [90, 80])
+def test_similar_sets_share_a_signature(percent):
+    """Sets that are just similar enough, with the differences on one side or on both."""
     rng = np.random.default_rng(3)
-    for size in [1, 5, 9, 10, 12, 18, 19, 25, 40, 99, 333, 2_000] * 6:
-        a = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
-        drop = rng.integers(0, size // 10 + 1)
-        b = np.sort(rng.permutation(a)[:len(a) - drop])
-        assert len(np.intersect1d(shingles.signatures(a), shingles.signatures(b)))
+    for size in [1, 3, 5, 8, 9, 10, 12, 18, 19, 25, 31, 40, 57, 99, 333, 2_000] * 40:
+        a = rng.integers(0, 2**64, size, dtype=np.uint64)
+        changed = int(size * (100 - percent) / (100 + percent) + 1e-9)  # in both: union is size + changed
+        b = np.concatenate([a[changed:], rng.integers(0, 2**64, changed, dtype=np.uint64)])
+        for other in (a[int(size * (100 - percent) / 100 + 1e-9):], b):
+            assert 100 * len(np.intersect1d(a, other)) >= percent * len(np.union1d(a, other))
+            assert len(np.intersect1d(shingles.signatures(np.sort(a), percent), shingles.signatures(np.sort(other), percent)))
 
 
 def test_odd_rows_and_one_of_each_group(odd_docs, odd_texts, no_docs):
@@ -61,8 +71,8 @@ def test_large_group_in_pairs_of_blocks(spark):
     base = [f"w{i}" for i in range(120)]
     docs = [(k, " ".join(w if rng.random() > 0.004 else f"x{k}" for w in base)) for k in range(300)]
     want = {k: c for k, (_, c) in expected(docs).items()}
-    items = spark.createDataFrame([(k, 0, shingles.shingles(t).view(np.int64).tolist()) for k, t in docs], "id long, component long, elements array<long>")
-    found = {r.id: r.component for r in linking.components(linking.links(items, shingles.forest, block_items=40)).collect()}
+    items = spark.createDataFrame([(k, 0, shingles.shingles(t, 3).view(np.int64).tolist()) for k, t in docs], "id long, component long, elements array<long>")
+    found = {r.id: r.component for r in linking.components(linking.links(items, partial(shingles.forest, percent=90), block_items=40)).collect()}
     assert {k: found.get(k, k) for k, _ in docs} == want
 
 
