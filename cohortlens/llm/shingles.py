@@ -40,8 +40,8 @@ STRICT = Similarity(3, 90)
 FEW_ELEMENTS = 3
 
 #: Signatures for each size band where partitions are drawn anew: two sets that are just similar enough share
-#: each with a chance of 0.2 or more, and so none of them in under one of 10**9 cases.
-DRAWN_SIGNATURES = 100
+#: each with a chance of about 0.25, and so none of them in one of 10**9 cases.
+DRAWN_SIGNATURES = 72
 
 
 class WordHashes(dict):
@@ -105,7 +105,7 @@ def enumeration(largest: int, percent: int) -> tuple[int, np.ndarray, int, int]:
         return k + 1 + spare, np.arange(k + 1 + spare)[:, None], 1 + spare, 1
     if k <= 6:
         return k + 3, np.array(list(combinations(range(k + 3), 3))), 1, 1
-    partitions = 2 * k // 3
+    partitions = 4 * k // 5
     return partitions, np.arange(partitions)[:, None], partitions + 1, -(-DRAWN_SIGNATURES // partitions)
 
 
@@ -123,6 +123,8 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
         for number, partitions, subsets, common, rounds in plans:
             if drawn >= rounds:
                 continue
+            if common > partitions:  # drawn partitions: no more of them than needed
+                subsets = subsets[:DRAWN_SIGNATURES - drawn * partitions]
             borders = np.searchsorted(elements, np.arange(1, partitions, dtype=np.uint64) * np.uint64((2**64 - 1) // partitions))
             borders = np.concatenate([[0], borders, [len(elements)]])
             content = mixed(sums[borders[1:]] - sums[borders[:-1]] + np.arange(partitions, dtype=np.uint64), number + 2)
@@ -190,8 +192,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     # Documents with equal sets are one class, represented by its smallest key.
     same = ["key_a", "key_b", "n_shingles"]
     classes = materialize(signed.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*same)
-                    .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("signatures").alias("signatures")))
-    groups = materialize(linking.components(linking.shared(classes)))
+                    .agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    first = signed.select("id", "signatures").join(sized_broadcast(classes.select("id")), "id", "left_semi")
+    groups = materialize(linking.components(linking.shared(first)))
     members = texts.join(sized_broadcast(groups), "id").mapInArrow(collect, "id long, component long, elements array<long>")
     linked = linking.components(linking.links(members.where(F.size("elements") > 0), partial(forest, percent=similarity.percent)))
     placed = materialize(classes.join(linked, "id", "left").where("copies > 1 OR component IS NOT NULL")
