@@ -24,9 +24,6 @@ from cohortlens.llm.common import ship_package, sized_broadcast, text_slices
 
 MAX_EDITS = 2
 
-#: Shorter lines (headings, list marks, closings) repeat by nature and are left alone.
-MIN_CHARS = 25
-
 #: Lines under this length must be equal to count as repeated; in longer ones a few edits change little.
 MIN_CHARS_EDITED = 60
 
@@ -114,7 +111,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """Repeated lines: (doc, text_hash, line, kept_doc, kept_line), lines counted from 0.
 
     The first occurrence of a class of linked lines, by key and line number, is
-    kept and not listed. Lines are told apart by a 64-bit hash.
+    kept and not listed. Lines of any length count, except those of white space
+    only, which part paragraphs. Lines are told apart by a 64-bit hash.
     """
     ship_package(docs.sparkSession)
     texts = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
@@ -125,7 +123,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             rows, numbers, ids, signed = [], [], [], []
             for row, value in enumerate(batch.column("text").to_pylist()):
                 for number, line in enumerate(value.split("\n")):
-                    if len(line) >= MIN_CHARS and not line.isspace():
+                    if line and not line.isspace():
                         rows.append(row)
                         numbers.append(number)
                         ids.append(xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")))
@@ -160,10 +158,11 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document with its repeated lines taken out of ``text``, and ``removed``: (line, kept_doc, kept_line) for each.
 
-    Of equal lines, and of long lines within ``MAX_EDITS`` edits (directly or over
-    others), the first by key and line number stays. Documents without key or text
-    stay as they are, and so do rows that repeat a document whole. An input
-    column ``removed`` is replaced, others pass through.
+    Of equal lines of any length, and of long lines within ``MAX_EDITS`` edits
+    (directly or over others), the first by key and line number stays. Lines of
+    white space only stay too. Documents without key or text stay as they are, and
+    so do rows that repeat a document whole. An input column ``removed`` is
+    replaced, others pass through.
     """
     docs = docs.drop("removed")
     repeated = materialize(repeated_lines(docs, key, text))

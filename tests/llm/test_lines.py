@@ -42,7 +42,7 @@ def test_lines_within_the_limit_share_a_signature():
 
 def expected(docs):
     """Brute force: connect all pairs of close lines; keep each class's first occurrence."""
-    places = [(key, n, line) for key, text in docs for n, line in enumerate((text or "").split("\n")) if len(line) >= lines.MIN_CHARS and line.strip()]
+    places = [(key, n, line) for key, text in docs for n, line in enumerate((text or "").split("\n")) if line.strip()]
     group = list(range(len(places)))
     for i, (_, _, a) in enumerate(places):
         for j in range(i):
@@ -68,9 +68,17 @@ def test_repeated_and_nearly_repeated_lines_go(spark):
         assert r.text == "\n".join(line for n, line in enumerate(dict(docs)[r.doc_id].split("\n")) if (r.doc_id, n) not in want)
 
 
+def test_short_lines_that_repeat_go(spark):
+    """The texts are made up for the test."""
+    docs = [(1, "First story\n\nAll rights reserved."), (2, "Second story\n\nAll rights reserved.\nThe end"), (3, "All rights reserved.\n\nThe end\n7")]
+    rows = lines.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == {1: docs[0][1], 2: "Second story\n\nThe end", 3: "\n7"}
+
+
 def test_odd_rows(odd_docs, odd_texts, no_docs):
     rows = lines.drop_repeated_lines(odd_docs).collect()
-    assert Counter((r.doc_id, r.text) for r in rows) == Counter(odd_texts)  # nothing long enough repeats
+    changed_texts = {6: "", 11: "line\n\nother  \n"}
+    assert Counter((r.doc_id, r.text) for r in rows) == Counter((key, changed_texts.get(key, text)) for key, text in odd_texts)
     assert lines.drop_repeated_lines(no_docs).count() == 0
 
 
