@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,10 @@ SAMPLE_VECTORS = 8_192
 CENTROIDS = 16
 TARGET_RECALL = 0.96
 BLOCK_VECTORS = 4_096
+#: Queries that one task compares with a block, about.
+BLOCK_QUERIES = 16_384
+#: Rows that a task hands on at a time when it sends queries to blocks.
+ROUTED_ROWS = 4_096
 NEIGHBOURS = 20
 
 
@@ -103,6 +108,42 @@ def learn(sample: np.ndarray, neighbours: int, target: float = TARGET_RECALL) ->
     return books
 
 
+#: What is compared in one task: a block of a first half's centroid, and a part of the queries.
+TASK = ["a", "block", "part"]
+
+
+def deal(placed: DataFrame, books: Codebooks) -> tuple[DataFrame, DataFrame]:
+    """Queries and indexed rows by ``TASK``. ``placed``: id, vector, is_query and the cell (a, b) of each row."""
+    counts, asked = np.zeros((len(books.left), len(books.right))), 0
+    for row in placed.groupBy("a", "b").agg(F.count("*").alias("n"), F.count_if("is_query").alias("asked")).collect():  # one row per cell, CENTROIDS squared at most
+        counts[row["a"], row["b"]] = row["n"]
+        asked += row["asked"]
+    blocks, weights = np.ceil(counts.sum(axis=1) / BLOCK_VECTORS).astype(int), even_weights(counts)
+    parts, piece_rows = max(1, -(-asked // BLOCK_QUERIES)), ROUTED_ROWS
+
+    def routes(batches):
+        for batch in batches:
+            for query, vector, part in zip(batch["id"], batch["vector"], batch["part"]):
+                cells: dict[int, list[int]] = {}
+                for a, b in books.visit(vector, weights):
+                    cells.setdefault(a, []).append(b)
+                for a, bs in cells.items():
+                    for block in range(blocks[a]):
+                        yield query, vector, part, a, block, bs
+
+    def route(batches):
+        rows = routes(batches)
+        while piece := list(islice(rows, piece_rows)):
+            yield pd.DataFrame(piece, columns=["id", "vector", "part", "a", "block", "cells"])
+
+    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+    queries = placed.where("is_query").select("id", "vector", part.alias("part")).mapInPandas(
+        route, f"id {dict(placed.dtypes)['id']}, vector array<double>, part int, a int, block int, cells array<int>")
+    block = F.pmod(F.xxhash64("id"), F.get(F.lit(blocks.tolist()), F.col("a"))).cast("int")
+    entries = placed.withColumn("block", block).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return queries, entries
+
+
 def search(vectors: DataFrame, is_query, key: str = "vec_id", vector: str = "embedding", neighbours: int = NEIGHBOURS) -> DataFrame:
     """The nearest other rows of every query row by inner product: (query_id, rank, key, score).
 
@@ -114,7 +155,9 @@ def search(vectors: DataFrame, is_query, key: str = "vec_id", vector: str = "emb
 
     Rows are grouped by the first half's centroid and cut into blocks of about
     ``BLOCK_VECTORS``, so a large group of copies is spread over many tasks.
-    A query goes once to each block that holds cells it visits.
+    A query goes once to each block that holds cells it visits. Queries are dealt
+    into parts of about ``BLOCK_QUERIES``, and each block meets each part in a task
+    of its own, so that no task grows with the table.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -136,25 +179,7 @@ def search(vectors: DataFrame, is_query, key: str = "vec_id", vector: str = "emb
 
     types = f"id {dict(vectors.dtypes)[key]}, vector array<double>, is_query boolean, a int, b int"
     placed = materialize(rows.mapInPandas(place, types))
-    counts = np.zeros((len(books.left), len(books.right)))
-    for row in placed.groupBy("a", "b").count().collect():  # one row per cell, CENTROIDS squared at most
-        counts[row["a"], row["b"]] = row["count"]
-    blocks, weights = np.ceil(counts.sum(axis=1) / BLOCK_VECTORS).astype(int), even_weights(counts)
-
-    def route(batches):
-        for batch in batches:
-            out = []
-            for query, vector_ in zip(batch["id"], batch["vector"]):
-                cells: dict[int, list[int]] = {}
-                for a, b in books.visit(vector_, weights):
-                    cells.setdefault(a, []).append(b)
-                out += [(query, vector_, a, block, bs) for a, bs in cells.items() for block in range(blocks[a])]
-            yield pd.DataFrame(out, columns=["id", "vector", "a", "block", "cells"])
-
-    queries = placed.where("is_query").select("id", "vector").mapInPandas(
-        route, f"id {dict(vectors.dtypes)[key]}, vector array<double>, a int, block int, cells array<int>")
-    split = F.lit(blocks.tolist())
-    entries = placed.withColumn("block", F.pmod(F.xxhash64("id"), F.get(split, F.col("a"))).cast("int"))
+    queries, entries = deal(placed, books)
 
     def rerank(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or held.empty:
@@ -173,7 +198,7 @@ def search(vectors: DataFrame, is_query, key: str = "vec_id", vector: str = "emb
             found.append((np.full(len(best), query), ids[near][best], exact[best]))
         return pd.DataFrame(dict(zip(("query_id", key, "score"), map(np.concatenate, zip(*found)))))
 
-    partial = queries.groupBy("a", "block").cogroup(entries.groupBy("a", "block")).applyInPandas(rerank, result)
+    partial = queries.groupBy(*TASK).cogroup(entries.groupBy(*TASK)).applyInPandas(rerank, result)
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col(key))
     return partial.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours) \
         .select("query_id", "rank", key, "score")

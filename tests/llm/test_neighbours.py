@@ -32,3 +32,23 @@ def test_odd_vectors_ties_and_few_candidates(spark):
     got = neighbours.search(vectors, F.col("vec_id") == 0).collect()
     assert [(r["rank"], r.vec_id, r.score) for r in sorted(got, key=lambda r: r["rank"])] == [(1, 2, 2.0), (2, 3, 2.0), (3, 9, -1.0)]
     assert neighbours.search(vectors.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_tasks_hold_a_bounded_number_of_queries(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(2_000, 8))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    books = neighbours.learn(points, 20)
+    cells = [(i, p.tolist(), i % 2 == 0, int(a), int(b)) for i, (p, a, b) in enumerate(zip(points, *books.cells(points)))]
+    placed = spark.createDataFrame(cells, "id long, vector array<double>, is_query boolean, a int, b int")
+
+    def found():
+        return {tuple(r) for r in neighbours.search(vectors, F.col("vec_id") % 2 == 0).collect()}
+
+    whole = found()
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 100)
+    monkeypatch.setattr(neighbours, "ROUTED_ROWS", 7)
+    queries, entries = neighbours.deal(placed, books)
+    assert queries.groupBy(*neighbours.TASK).count().agg(F.max("count")).first()[0] < 200  # of 1,000
+    assert entries.groupBy(*neighbours.TASK).count().agg(F.max("count")).first()[0] <= neighbours.BLOCK_VECTORS
+    assert found() == whole and len(whole) == 20_000
