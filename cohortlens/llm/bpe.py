@@ -1,10 +1,10 @@
-"""Byte-pair encoding by a token automaton compiled from the merges.
+"""Byte-pair encoding by a search for the one path of tokens that the merges allow.
 
-States of the automaton are tokens: being in state ``a`` means that ``a`` was
-the last one emitted. Each merge adds one gadget, which records its label and
-parts and closes the arcs on which the merge would have fired across the
-border of two tokens. What remains open after the last gadget is deterministic:
-every word has exactly one path, and the labels on it are its encoding.
+A token can follow another unless a merge would have fired across their border.
+That is worked out from the ranks and parts of the merges when a pair of tokens
+is first met, and kept. Every word has exactly one path of tokens that can follow
+each other, and that is its encoding. The search tries the longest token first and
+steps back from dead ends.
 """
 
 from __future__ import annotations
@@ -87,6 +87,7 @@ class TokenAutomaton:
         self.by_piece = WordCache(self.encode_piece)
 
     def add_gadget(self, order: int, left: str, right: str) -> None:
+        """Record the rank and the parts of one merge."""
         pair = self.ids[left], self.ids[right]
         merged = self.ids[left + right]
         self.fires[pair] = order
