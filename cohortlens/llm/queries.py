@@ -6,10 +6,12 @@ Vocabulary files are read from the folder in the environment variable ``TOKENIZE
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.runtime import shared_folder
 from cohortlens.llm import bpe, licenses, lines, mixing, neighbours, quality, sharding, shingles, spans, toxicity
 from cohortlens.llm.common import read_table
 
@@ -79,8 +81,9 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard and slot after a full shuffle into 16 shards of equal row counts."""
-    docs = sharding.shuffle_into_shards(read_table(spark, data_dir, "documents"), ["doc_id", "text"])
+    """Every document's shard and slot after a full shuffle into 16 shards of equal row counts, read from the written shards."""
+    placed = sharding.shuffle_into_shards(read_table(spark, data_dir, "documents"), ["doc_id", "text"])
+    docs = sharding.write_shards(placed, f"{shared_folder(spark)}/shards-{uuid.uuid4().hex}")
     text = F.coalesce("text", F.lit(""))
     return docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
                        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),

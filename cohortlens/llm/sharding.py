@@ -3,7 +3,8 @@
 Pass one scatters the records into buckets of bounded size by a seeded hash.
 Pass two shuffles each bucket in memory (Spark's ``shuffle`` is a Fisher-Yates
 shuffle). The buckets, one after another, are a random order of the table; it
-is cut into shards whose row counts differ by one at most.
+is cut into shards whose row counts differ by one at most. ``write_shards``
+stores them, one folder for each shard.
 """
 
 from __future__ import annotations
@@ -56,3 +57,13 @@ def shuffle_into_shards(docs: DataFrame, keys: list[str], text: str = "text", sh
         "shard", F.expr(f"((position + 1) * {shards} - 1) div total"))
     return placed.select("record.*", F.col("shard").cast("int").alias("shard"),
                          F.expr(f"position - (shard * total) div {shards}").alias("slot"))
+
+
+def write_shards(placed: DataFrame, folder: str) -> DataFrame:
+    """Write the result of ``shuffle_into_shards`` to the new folder ``folder`` as Parquet, and return it as read from there.
+
+    Each shard has a folder ``shard=<number>``. Its files, by number, hold its
+    rows in the order of their slots: a bucket is a run of slots, and one task writes it.
+    """
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    return placed.sparkSession.read.schema(placed.schema).parquet(folder)

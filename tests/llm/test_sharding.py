@@ -1,6 +1,8 @@
 from collections import Counter
 
-from cohortlens.llm.sharding import shuffle_into_shards
+import pyarrow.parquet as pq
+
+from cohortlens.llm.sharding import shuffle_into_shards, write_shards
 
 
 def test_every_row_once_in_gapless_slots_of_even_shards(odd_docs, odd_texts):
@@ -35,3 +37,15 @@ def test_fewer_rows_than_shards_and_none(spark, no_docs):
 def test_plan_has_no_python(odd_docs):
     plan = shuffle_into_shards(odd_docs, ["doc_id"])._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "InPandas" not in plan
+
+
+def test_written_shards_hold_their_rows_in_slot_order(spark, no_docs, tmp_path):
+    docs = spark.range(3_000).selectExpr("id AS doc_id", "repeat('x', 100) AS text")
+    placed = shuffle_into_shards(docs, ["doc_id"], shards=4, bucket_bytes=50_000)
+    back = write_shards(placed, str(tmp_path / "shards"))
+    assert Counter(back.select(placed.columns).collect()) == Counter(placed.collect())
+    for number in range(4):
+        files = sorted((tmp_path / "shards" / f"shard={number}").glob("*.parquet"))
+        assert len(files) > 1
+        assert [slot for f in files for slot in pq.ParquetFile(f).read(["slot"])["slot"].to_pylist()] == list(range(750))
+    assert write_shards(shuffle_into_shards(no_docs, ["doc_id"]), str(tmp_path / "none")).count() == 0
