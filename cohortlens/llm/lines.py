@@ -1,7 +1,7 @@
 """Removal of repeated lines across documents, including lines that differ by a few characters.
 
-A segment-partition edit join: two lines with at most ``MAX_EDITS`` edits between
-them share one of ``MAX_EDITS + 1`` segments unchanged, nearly in place. Each line
+A segment-partition edit join: two lines with at most ``n`` edits between them
+share one of ``n + 1`` segments unchanged, nearly in place. Each line
 is indexed under its segments and probes the substrings at which a line of equal or
 slightly smaller length could hold such a segment. Lines that meet are verified
 with a banded bit-parallel edit distance.
@@ -24,8 +24,16 @@ from cohortlens.llm.common import ship_package, sized_broadcast, text_slices
 
 MAX_EDITS = 2
 
-#: Lines under this length must be equal to count as repeated; in longer ones a few edits change little.
-MIN_CHARS_EDITED = 60
+#: Lines under this length must be equal to count as repeated, as one edit can make another word of them.
+MIN_CHARS_EDITED = 25
+
+#: From this length on, ``MAX_EDITS`` edits change little; shorter lines may differ by one.
+MIN_CHARS_MAX_EDITS = 60
+
+
+def edits_allowed(length: int) -> int:
+    """Edits by which two lines may differ, the shorter of which has ``length`` characters."""
+    return 0 if length < MIN_CHARS_EDITED else 1 if length < MIN_CHARS_MAX_EDITS else MAX_EDITS
 
 
 @lru_cache(maxsize=100_000)
@@ -49,10 +57,10 @@ def probes(length: int, edits: int = MAX_EDITS) -> list[tuple[int, int, int]]:
 
 
 def line_signatures(line: str) -> list[int]:
-    if len(line) < MIN_CHARS_EDITED:
-        return []
-    digest = xxhash.xxh3_64_intdigest
-    return [digest(line[start:end].encode("utf-8", "surrogatepass"), seed) for seed, start, end in probes(len(line))]
+    digest, length = xxhash.xxh3_64_intdigest, len(line)
+    # A line just long enough for more edits also meets shorter ones, which allow fewer.
+    limits = {edits_allowed(length), edits_allowed(length - 1)} - {0}
+    return [digest(line[start:end].encode("utf-8", "surrogatepass"), seed) for edits in limits for seed, start, end in probes(length, edits)]
 
 
 def within(a: str, b: str, limit: int = MAX_EDITS) -> bool:
@@ -101,7 +109,7 @@ def forest(table: pa.Table) -> list[tuple[int, int]]:
     def near(row: int, others: np.ndarray) -> np.ndarray:
         # An edit changes two letter counts at most.
         close = np.abs(letters[others] - letters[row]).sum(axis=1) <= 2 * MAX_EDITS
-        close[close] = [within(texts[row], texts[other]) for other in others[close]]
+        close[close] = [within(texts[row], texts[other], edits_allowed(min(len(texts[row]), len(texts[other])))) for other in others[close]]
         return close
 
     return linking.spanning(len(texts), near)
@@ -158,9 +166,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document with its repeated lines taken out of ``text``, and ``removed``: (line, kept_doc, kept_line) for each.
 
-    Of equal lines of any length, and of long lines within ``MAX_EDITS`` edits
-    (directly or over others), the first by key and line number stays. Lines of
-    white space only stay too. Documents without key or text stay as they are, and
+    Of equal lines of any length, and of lines within ``edits_allowed`` (one edit
+    from 25 characters on, two from 60 on; directly or over others), the first by
+    key and line number stays. Lines of white space only stay too. Documents without key or text stay as they are, and
     so do rows that repeat a document whole. An input column ``removed`` is
     replaced, others pass through.
     """

@@ -31,12 +31,17 @@ def test_bounded_distance_equals_the_full_table():
             assert lines.within(a, b, limit) == (edits(a, b) <= limit), (a, b, limit)
 
 
+def allowed(a, b):
+    shorter = min(len(a), len(b))
+    return 0 if shorter < 25 else 1 if shorter < 60 else 2
+
+
 def test_lines_within_the_limit_share_a_signature():
     rng = random.Random(1)
-    for _ in range(2_000):
-        a = "".join(rng.choices("abcd", k=rng.randint(lines.MIN_CHARS_EDITED + 4, 90)))
+    for _ in range(4_000):
+        a = "".join(rng.choices("abcd", k=rng.choice([rng.randint(25, 90), rng.randint(58, 62)])))
         b = changed(rng, a, "abcdx")
-        if edits(a, b) <= lines.MAX_EDITS:
+        if 0 < edits(a, b) <= allowed(a, b):
             assert set(lines.line_signatures(a)) & set(lines.line_signatures(b)), (a, b)
 
 
@@ -47,7 +52,7 @@ def expected(docs):
     for i, (_, _, a) in enumerate(places):
         for j in range(i):
             b = places[j][2]
-            if a == b or min(len(a), len(b)) >= lines.MIN_CHARS_EDITED and abs(len(a) - len(b)) <= 2 and edits(a, b) <= 2:
+            if a == b or abs(len(a) - len(b)) <= allowed(a, b) and edits(a, b) <= allowed(a, b):
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
     first = {}
@@ -75,6 +80,13 @@ def test_short_lines_that_repeat_go(spark):
     assert {r.doc_id: r.text for r in rows} == {1: docs[0][1], 2: "Second story\n\nThe end", 3: "\n7"}
 
 
+def test_shorter_lines_may_differ_by_one_edit(spark):
+    """The texts are made up for the test."""
+    docs = [(1, "Subscribe to our newsletter today!"), (2, "Subscribe to our newsletter today."), (3, "Subscribe to our newsletters today"), (4, "Page 1 of 9"), (5, "Page 2 of 9")]
+    rows = lines.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in rows if r.removed} == {2}
+
+
 def test_odd_rows(odd_docs, odd_texts, no_docs):
     rows = lines.drop_repeated_lines(odd_docs).collect()
     changed_texts = {6: "", 11: "line\n\nother  \n"}
