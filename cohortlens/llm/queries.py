@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.runtime import shared_folder
-from cohortlens.llm import bpe, licenses, lines, mixing, neighbours, quality, sharding, shingles, spans, toxicity
+from cohortlens.llm import (
+    bpe, codes, licenses, lines, mixing, neighbours, phrases, pieces, quality, sharding, shingles, spans, toxicity,
+)
 from cohortlens.llm.common import read_table
 
 #: Every 5th document by this remainder is never trained on.
@@ -105,3 +107,29 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose 3-word shingles agree by 90 % or more: doc_id, n_shingles, component_id."""
     return shingles.near_duplicates(read_table(spark, data_dir, "documents"), similarity=shingles.STRICT)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best collocations of 2 to 4 words in each language of the documents."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded in pieces and decoded again: doc_id, n_tokens, digests of the ids, the borders and the decoded text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = pieces.encode(docs, pieces.read_model(vocabulary_path("piece_bpe_32k.model")), decoded=True)
+
+    def joined(numbers: str) -> Column:
+        return F.array_join(F.col(numbers).cast("array<string>"), ",")
+
+    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"), sha256(joined("piece_ids")).alias("ids_sha256"),
+                          sha256(F.col("piece_text")).alias("decoded_sha256"), F.crc32(joined("piece_borders").cast("binary")).alias("borders_crc32"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of 16 bytes for every vector, its error, the error of its label, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = codes.train(vectors)
+    coded = codes.compress(vectors.select("vec_id", "embedding", "label"), codebooks).select("vec_id", "code", "error", "label")
+    return codes.with_group_error(coded).select("vec_id", "code", "error", F.col("group_error").alias("label_error"),
+                                                F.lit("" if codebooks is None else codes.digest(codebooks)).alias("codebooks_sha256"))
