@@ -32,6 +32,10 @@ SPACE_BYTES = SPACE.encode()
 #: A run of letters or of other characters, with the spaces before it.
 WORDS = rf"{SPACE}*(?:\p{{L}}+|[^\p{{L}}{SPACE}]+)|{SPACE}+"
 
+#: Words of up to so many characters are short. No piece has the rank ``NEVER``.
+SHORT = 40
+NEVER = float("inf")
+
 BYTE_ERRORS = "replace-each-byte"
 
 
@@ -150,6 +154,33 @@ class PieceEncoder:
 
     def encode_word(self, word: str) -> bytes:
         """Tokens of ``word`` as 32-bit integers: join the neighbours that form the best piece, the left ones of equals first."""
+        ids = self.ids
+        out = array("i")
+        for part in self.join_short(word) if len(word) <= SHORT else self.join_long(word):
+            number = ids.get(part)
+            if number is None:
+                out.extend([self.byte_ids[b] for b in part.encode()])
+            else:
+                out.append(number)
+        return out.tobytes()
+
+    def join_short(self, word: str) -> list[str]:
+        """Look through all neighbours for each join."""
+        rank = self.ranks.get
+        parts = list(word)
+        order = [rank(word[at:at + 2], NEVER) for at in range(len(word) - 1)]
+        while order and (best := min(order)) < NEVER:
+            at = order.index(best)
+            parts[at:at + 2] = joined, = [parts[at] + parts[at + 1]]
+            del order[at]
+            if at:
+                order[at - 1] = rank(parts[at - 1] + joined, NEVER)
+            if at < len(order):
+                order[at] = rank(joined + parts[at + 1], NEVER)
+        return parts
+
+    def join_long(self, word: str) -> list[str]:
+        """Keep the possible joins in a heap, so that the time grows little faster than the word."""
         parts: list[str | None] = list(word)
         ranks = self.ranks
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
@@ -157,8 +188,7 @@ class PieceEncoder:
         heapq.heapify(waiting)
         while waiting:
             _, at, joined = heapq.heappop(waiting)
-            left = parts[at]
-            if left is None or (to := after[at]) >= len(parts) or len(left) + len(parts[to]) != len(joined) or left + parts[to] != joined:
+            if parts[at] is None or (to := after[at]) >= len(parts) or parts[at] + parts[to] != joined:
                 continue  # one of the two has been joined to something else
             parts[at], parts[to] = joined, None
             after[at] = end = after[to]
@@ -168,12 +198,7 @@ class PieceEncoder:
                     heapq.heappush(waiting, (ranks[pair], at, pair))
             if (start := before[at]) >= 0 and (pair := parts[start] + joined) in ranks:
                 heapq.heappush(waiting, (ranks[pair], start, pair))
-        out = array("i")
-        for part in parts:
-            if part is not None:
-                number = self.ids.get(part)
-                out.extend([number] if number is not None else [self.byte_ids[b] for b in part.encode()])
-        return out.tobytes()
+        return [part for part in parts if part is not None]
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of ``text`` and their borders, one more than tokens, as places in its UTF-8 bytes.
