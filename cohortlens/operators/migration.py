@@ -75,14 +75,19 @@ def phase_lines(lines: DataFrame, phases: DataFrame) -> DataFrame:
     return tagged.filter(F.col("phase").isNotNull())
 
 
-def replay_tickets(plines: DataFrame, index: DataFrame,
-                   online_markers: Sequence[str] = REPLAY_ONLINE_MARKERS) -> DataFrame:
-    """One row per ``(phase, customer_id, ticket_id)`` with the sums the fold needs."""
+def replay_amounts(plines: DataFrame, index: DataFrame) -> DataFrame:
+    """Add ``amount``: sales, divided by the month's index in phases that adjust for seasonality."""
     idx = F.broadcast(index.select(F.col("month").alias("__m"), F.col("seasonality_index").alias("si")))
     lines = plines.withColumn("__m", F.month("txn_date")).join(idx, "__m", "left").drop("__m")
     amount = F.when(F.col("adjust_seasonality") & (F.col("si") > 0),
                     F.col("sales") / F.col("si")).otherwise(F.col("sales"))
-    lines = lines.withColumn("amount", amount)
+    return lines.withColumn("amount", amount)
+
+
+def replay_tickets(plines: DataFrame, index: DataFrame,
+                   online_markers: Sequence[str] = REPLAY_ONLINE_MARKERS) -> DataFrame:
+    """One row per ``(phase, customer_id, ticket_id)`` with the sums the fold needs."""
+    lines = replay_amounts(plines, index)
     # First line with a positive amount within the ticket (a receipt, so bounded).
     w_ticket = Window.partitionBy("phase", "customer_id", "ticket_id")
     first_pos = F.min(F.when(F.col("amount") > 0, F.col("line_no"))).over(w_ticket)

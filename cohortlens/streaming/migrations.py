@@ -1,139 +1,125 @@
 """Continuous segment-migration detection over a stream of purchase lines.
 
-Lines arrive in warehouse-load order; some tickets arrive weeks late, and a
-late ticket must take its place by date exactly as in the batch replay. A late
-ticket changes every later profile of its customer, and the phase index that
-adjusts phase-2 amounts depends on all replayed lines, so per-key running
-state cannot give the batch answer. Each micro-batch therefore:
-
-1. cleans its lines and appends the in-phase ones to a durable line table
-   (``state/lines/batch=<id>/attempt=<uuid>``);
-2. recomputes the replay (the same distributed plan as the batch job) over
-   all committed lines, and writes the event snapshot and current segments
-   as a new version;
-3. appends the changes against the previous snapshot to the event-log sink
-   (``op`` = ``insert`` or ``retract``);
-4. appends a commit row naming the batch and attempt.
-
-Readers only see committed attempts. After a stop, Spark's checkpoint
-re-delivers the unfinished batch; an already committed batch id is skipped
-and an uncommitted one is redone under a new attempt, so nothing is lost or
-counted twice and nothing is deleted. State lives under the caller's state
-folder, which on a cluster must be shared storage.
+Lines arrive in warehouse-load order; some receipts arrive weeks late. A late receipt
+changes every later profile of its customer, so events can be withdrawn again. The stream
+therefore writes a change log: each load day inserts events and retracts others, and at
+any time inserts minus retracts are what the batch replay gives for the lines so far.
+
+Spark's state store keeps each customer's replayed purchases (see ``profiles``), so a
+micro-batch touches only customers with new lines. What is the same for all of them is
+fixed when the stream starts: the model, the replay phases, the seasonality index, and
+the customers' starting state, which Spark loads before the first micro-batch.
+
+The change log is written by Spark's file sink, whose own log keeps a micro-batch from
+being written twice. After a stop, the checkpoint resumes where the last finished
+micro-batch ended. State and log lie under the caller's folder, which on a cluster must be
+shared storage.
+
+A customer's purchases are folded by one task, a day at a time: its memory is bounded by
+the customer's busiest day, and its time by the days since the earliest new purchase.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlens.functions.runtime import materialize
+from cohortlens.config import REPLAY_ONLINE_MARKERS
+from cohortlens.functions.columns import contains_any
+from cohortlens.functions.runtime import ship_by_value
 from cohortlens.operators import migration, quality
 from cohortlens.operators.clustering import SegmentModel
+from cohortlens.operators.phases import phase_rows
 from cohortlens.sources.tables import RAW_LINE_SCHEMA
+from cohortlens.streaming import profiles
 
-COMMIT_SCHEMA = "batch long, attempt string, n_lines long, committed_at timestamp"
+STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+EVENT = [c for c in migration.EVENT_COLUMNS]
+EPOCH = dt.date(1970, 1, 1)
 
 
 class MigrationStream:
-    """A restartable stream that keeps the replay's event log up to date."""
+    """A restartable stream that keeps the event log of the replay up to date.
 
-    def __init__(self, spark: SparkSession, phases: DataFrame, seed: DataFrame,
-                 model: SegmentModel, state_dir: str):
+    ``seed`` is the table of ``migration.seed_features``; ``index`` has one
+    ``seasonality_index`` for each ``month``.
+    """
+
+    def __init__(self, spark: SparkSession, phases: DataFrame, seed: DataFrame, model: SegmentModel, index: DataFrame, state_dir: str):
         self.spark = spark
-        self.phases = materialize(phases)
+        self.phases = phases
+        self.phase_rows = phase_rows(phases)
         self.seed = seed
         self.model = model
+        self.index = index
         self.state = state_dir.rstrip("/")
-        bounds = self.phases.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
-        self.start_date, self.end_date = bounds["lo"], bounds["hi"]
 
-    # Paths of the state tables.
-    def _p(self, name: str) -> str:
-        return f"{self.state}/{name}"
+    def start(self, source_dir: str, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+        """Read raw line files from ``source_dir`` in order of arrival and append to the change log.
 
-    def commits(self) -> DataFrame | None:
-        """Committed micro-batches, or None before the first. Any other read error stops the batch."""
+        With ``available_now`` the query ends once all present files are consumed.
+        """
+        reader = self.spark.readStream.schema(RAW_LINE_SCHEMA)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        ship_by_value(profiles.__name__)
+        self.spark.conf.set(STORE_CONF, STORE)
+        writer = (self._changes(reader.parquet(source_dir)).writeStream.format("parquet")
+                  .option("path", f"{self.state}/changes").option("checkpointLocation", f"{self.state}/checkpoint"))
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+    def _changes(self, raw: DataFrame) -> DataFrame:
+        lines = migration.replay_amounts(migration.phase_lines(quality.clean_transactions(raw), self.phases), self.index)
+        sc = self.model.scaler
+        lines = lines.select(
+            "customer_id", "ticket_id", "line_no", "phase_order", "amount", "discount",
+            contains_any("channel", REPLAY_ONLINE_MARKERS).cast("double").alias("online"),
+            F.unix_date("txn_date").alias("day"), F.unix_date(F.to_date("loaded_at")).alias("load_day"))
+        start = self.seed.select("customer_id", F.array(*sc.features).alias("features"), F.col("seed_cluster").cast("int"))
+        replay = profiles.CustomerReplay(sc.features, sc.means, sc.scales, self.model.clusters, self.model.centers,
+                                         [(r["end_date"] - EPOCH).days for r in self.phase_rows], [bool(r["emit_new_customers"]) for r in self.phase_rows])
+        return lines.groupBy("customer_id").transformWithState(
+            replay, profiles.CHANGE_SCHEMA, "Append", "None", initialState=start.groupBy("customer_id"))
+
+    def _log(self) -> DataFrame:
+        """The raw change log; empty before the first micro-batch."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._p("commits"))
+            return self.spark.read.schema(profiles.CHANGE_SCHEMA).parquet(f"{self.state}/changes")
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
-                return None
+                return self.spark.createDataFrame([], profiles.CHANGE_SCHEMA)
             raise
 
-    def _committed(self) -> list:
-        c = self.commits()
-        return [] if c is None else c.select("batch", "attempt").collect()
-
-    def _lines(self, extra: tuple[int, str] | None = None) -> DataFrame:
-        keys = [(int(r["batch"]), r["attempt"]) for r in self._committed()]
-        if extra:
-            keys.append(extra)
-        chosen = self.spark.createDataFrame(keys, "batch long, attempt string")
-        lines = self.spark.read.parquet(self._p("lines"))
-        # The commit table has one row per micro-batch: a bounded broadcast.
-        return lines.join(F.broadcast(chosen), ["batch", "attempt"], "left_semi").drop(
-            "batch", "attempt")
-
-    def _latest(self, name: str) -> DataFrame | None:
-        c = self.commits()
-        if c is None:
-            return None
-        last = c.orderBy(F.desc("batch")).select("batch", "attempt").first()
-        if last is None:
-            return None
-        return self.spark.read.parquet(
-            f"{self._p(name)}/batch={last['batch']}/attempt={last['attempt']}")
-
-    def events(self) -> DataFrame | None:
-        """The current event log (latest committed snapshot)."""
-        return self._latest("events")
-
-    def current_segments(self) -> DataFrame | None:
-        return self._latest("segments")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch (the ``foreachBatch`` function)."""
-        if any(int(r["batch"]) == batch_id for r in self._committed()):
-            return
-        attempt = uuid.uuid4().hex
-        clean = quality.clean_transactions(batch)
-        kept = quality.lines_between(quality.customer_lines(clean), self.start_date, self.end_date)
-        where = f"batch={batch_id}/attempt={attempt}"
-        kept.write.mode("errorifexists").parquet(f"{self._p('lines')}/{where}")
-        n_lines = self.spark.read.parquet(f"{self._p('lines')}/{where}").count()
-        previous = self.events()
-        lines = materialize(self._lines((batch_id, attempt)))
-        scored = migration.scored_replay(lines, self.phases, self.seed, self.model)
-        events = migration.detect_migrations(scored)
-        events.write.mode("errorifexists").parquet(f"{self._p('events')}/{where}")
-        migration.current_segments(self.seed, scored).write.mode("errorifexists").parquet(
-            f"{self._p('segments')}/{where}")
-        written = self.spark.read.parquet(f"{self._p('events')}/{where}")
-        if previous is None:
-            changes = written.withColumn("op", F.lit("insert"))
-        else:
-            changes = (written.exceptAll(previous).withColumn("op", F.lit("insert"))
-                       .unionByName(previous.exceptAll(written).withColumn("op", F.lit("retract"))))
-        changes.withColumn("batch", F.lit(batch_id).cast("long")).write.mode(
-            "errorifexists").parquet(f"{self._p('event_log')}/{where}")
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(batch_id, attempt, n_lines, now)], COMMIT_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(self._p("commits"))
-
-    def start(self, source_dir: str, max_files_per_trigger: int | None = None,
-              available_now: bool = True) -> StreamingQuery:
-        """Read raw line files from ``source_dir`` as a stream and keep the log current."""
-        reader = self.spark.readStream.schema(RAW_LINE_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(source_dir)
-        writer = (stream.writeStream.foreachBatch(self.process)
-                  .option("checkpointLocation", self._p("checkpoint")))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
+    def _events(self) -> DataFrame:
+        log = self._log().where("change != 'segment'")
+        names = F.element_at(F.array(*[F.lit(r["phase"]) for r in self.phase_rows]), F.col("phase_order"))
+        new = F.col("from_cluster").isNull()
+        return log.select(
+            F.date_from_unix_date("load_day").alias("load_date"), F.when(F.col("change") == "insert", 1).otherwise(-1).alias("n"),
+            "customer_id", "ticket_id", F.date_from_unix_date("day").alias("date"), "from_cluster", "to_cluster",
+            F.when(new, F.lit("new_client")).otherwise(migration.direction(F.col("from_cluster"), F.col("to_cluster"))).alias("direction"),
+            names.alias("phase"), F.when(new, F.lit("new_client_assignment")).otherwise(F.lit("migration")).alias("type"))
+
+    def changes(self) -> DataFrame:
+        """Events inserted and retracted by each load day.
+
+        A load day can be spread over several micro-batches; what one of them inserts and
+        another takes back doesn't count.
+        """
+        net = self._events().groupBy("load_date", *EVENT).agg(F.sum("n").alias("n")).where("n != 0")
+        return net.select("load_date", F.when(F.col("n") > 0, F.lit("insert")).otherwise(F.lit("retract")).alias("change"), *EVENT)
+
+    def events(self) -> DataFrame:
+        """The event log as of the lines consumed so far."""
+        return self._events().groupBy(*EVENT).agg(F.sum("n").alias("n")).where("n > 0").select(*EVENT)
+
+    def current_segments(self) -> DataFrame:
+        """customer_id and cluster of every customer; those without new purchases keep their starting segment."""
+        latest = (self._log().where("change = 'segment'").groupBy("customer_id").agg(F.max_by("to_cluster", "version").alias("latest")))
+        return self.seed.select("customer_id", "seed_cluster").join(latest, "customer_id", "full_outer").select(
+            "customer_id", F.coalesce("latest", "seed_cluster").cast("int").alias("cluster"))
