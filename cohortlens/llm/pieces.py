@@ -13,6 +13,7 @@ from __future__ import annotations
 import codecs
 import heapq
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,9 +33,9 @@ SPACE_BYTES = SPACE.encode()
 #: A run of letters or of other characters, with the spaces before it.
 WORDS = rf"{SPACE}*(?:\p{{L}}+|[^\p{{L}}{SPACE}]+)|{SPACE}+"
 
-#: Words of up to so many characters are short. No piece has the rank ``NEVER``.
+#: Words of up to so many characters are short. ``NEVER`` is the order of neighbours that form no piece.
 SHORT = 40
-NEVER = float("inf")
+NEVER = 1 << 62
 
 BYTE_ERRORS = "replace-each-byte"
 
@@ -151,33 +152,42 @@ class PieceEncoder:
         apart = all(map(regex.compile(WORDS).fullmatch, self.ids))
         self.words = regex.compile(WORDS if apart else r"(?s).+").findall
         self.encoded = WordCache(self.encode_word)
+        ranks = {score: rank for rank, score in enumerate(sorted(set(self.ranks.values())))}
+        self.tied = {ranks[score] for score, n in Counter(self.ranks.values()).items() if n > 1}
+        #: For two tokens, as one number: the rank and the number of the piece that they form, as one number.
+        self.joins = {self.ids[piece[:at]] * len(surfaces) + self.ids[piece[at:]]: ranks[self.ranks[piece]] * len(surfaces) + number
+                      for piece, number in self.ids.items() for at in range(1, len(piece)) if piece[:at] in self.ids and piece[at:] in self.ids}
 
     def encode_word(self, word: str) -> bytes:
         """Tokens of ``word`` as 32-bit integers: join the neighbours that form the best piece, the left ones of equals first."""
-        ids = self.ids
+        short = self.join_short(word) if len(word) <= SHORT else None
+        if short is not None:
+            return array("i", short).tobytes()
         out = array("i")
-        for part in self.join_short(word) if len(word) <= SHORT else self.join_long(word):
-            number = ids.get(part)
-            if number is None:
-                out.extend([self.byte_ids[b] for b in part.encode()])
-            else:
-                out.append(number)
+        for part in self.join_long(word):
+            number = self.ids.get(part)
+            out.extend([number] if number is not None else [self.byte_ids[b] for b in part.encode()])
         return out.tobytes()
 
-    def join_short(self, word: str) -> list[str]:
-        """Look through all neighbours for each join."""
-        rank = self.ranks.get
-        parts = list(word)
-        order = [rank(word[at:at + 2], NEVER) for at in range(len(word) - 1)]
+    def join_short(self, word: str) -> list[int] | None:
+        """Look through all neighbours for each join. None if that can't decide: a character without a piece, or equal scores."""
+        join, pieces = self.joins.get, len(self.widths)
+        tokens = [self.ids.get(character) for character in word]
+        if None in tokens:
+            return None
+        order = [join(left * pieces + right, NEVER) for left, right in zip(tokens, tokens[1:])]
         while order and (best := min(order)) < NEVER:
+            rank, joined = divmod(best, pieces)
+            if rank in self.tied:
+                return None
             at = order.index(best)
-            parts[at:at + 2] = joined, = [parts[at] + parts[at + 1]]
+            tokens[at:at + 2] = [joined]
             del order[at]
             if at:
-                order[at - 1] = rank(parts[at - 1] + joined, NEVER)
+                order[at - 1] = join(tokens[at - 1] * pieces + joined, NEVER)
             if at < len(order):
-                order[at] = rank(joined + parts[at + 1], NEVER)
-        return parts
+                order[at] = join(joined * pieces + tokens[at + 1], NEVER)
+        return tokens
 
     def join_long(self, word: str) -> list[str]:
         """Keep the possible joins in a heap, so that the time grows little faster than the word."""
