@@ -45,8 +45,9 @@ STORE_COLUMNS = ("customer_id",) + MODEL_FEATURES + ATTRIBUTES
 
 def ticket_table(lines: DataFrame, amount: str = "sales", discount: str = "discount",
                  online_markers: Sequence[str] = FEATURE_ONLINE_MARKERS,
-                 with_attributes: bool = False) -> DataFrame:
-    """One row per ``(customer_id, ticket_id)`` with its totals.
+                 with_attributes: bool = False,
+                 keys: Sequence[str] = ("customer_id", "ticket_id")) -> DataFrame:
+    """One row per ``(customer_id, ticket_id)``, or other ``keys``, with its totals.
 
     ``first_date`` dates the ticket by its earliest line. Market spend is
     split into the three tracked markets. With ``with_attributes`` each
@@ -72,7 +73,7 @@ def ticket_table(lines: DataFrame, amount: str = "sales", discount: str = "disco
             aggs.append(F.max(F.when(F.col(a).isNotNull(),
                                      F.struct("txn_date", "ticket_id", "line_no",
                                               F.col(a).alias("v")))).alias(f"last_{a}"))
-    return lines.groupBy("customer_id", "ticket_id").agg(*aggs)
+    return lines.groupBy(*keys).agg(*aggs)
 
 
 def rfm_from_tickets(tickets: DataFrame, as_of: dt.date) -> DataFrame:
@@ -101,8 +102,8 @@ def rfm_features(lines: DataFrame, as_of: dt.date, amount: str = "sales",
     return rfm_from_tickets(ticket_table(lines, amount, discount), as_of)
 
 
-def dimension_totals(lines: DataFrame) -> DataFrame:
-    """Spend per ``(customer_id, dim, value)`` for brand, category, channel and month.
+def dimension_totals(lines: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """Spend per ``(*keys, dim, value)`` for brand, category, channel and month.
 
     Null brand or category values are left out, as a grouped aggregate over
     that dimension would leave them out.
@@ -114,9 +115,9 @@ def dimension_totals(lines: DataFrame) -> DataFrame:
         F.struct(F.lit("channel").alias("dim"), F.col("channel").alias("value")),
         F.struct(F.lit("month").alias("dim"), month.alias("value")),
     )
-    return (lines.select("customer_id", "sales", F.inline(entries))
+    return (lines.select(*keys, "sales", F.inline(entries))
             .filter(F.col("value").isNotNull())
-            .groupBy("customer_id", "dim", "value")
+            .groupBy(*keys, "dim", "value")
             .agg(F.sum("sales").alias("spend")))
 
 

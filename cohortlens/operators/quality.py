@@ -7,9 +7,9 @@ so it fuses into the same code-generated stage as the Parquet read.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -46,8 +46,8 @@ def clean_category(c):
     return F.when(t == CATEGORY_TYPO, F.lit(CATEGORY_FIXED)).otherwise(t)
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
-    """Typed, cleaned purchase lines; repeated rows are kept.
+def clean_transactions(raw: DataFrame, also: Mapping[str, Column] | None = None) -> DataFrame:
+    """Typed, cleaned purchase lines; repeated rows are kept. ``also`` has further columns by name.
 
     Rows whose ``txn_date`` is not a real ``M/d/yyyy`` date are dropped.
     Amounts that are unparsable, null or negative become 0, unknown gender
@@ -80,6 +80,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
         "store_city",
         F.col("country_iso").alias("country"),
         "loaded_at",
+        *[c.alias(name) for name, c in (also or {}).items()],
     )
     return out.filter(F.col("txn_date").isNotNull())
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import explore, quality
+from cohortlens.operators import baskets, explore, quality
 from cohortlens.operators.features import customer_feature_store
 from cohortlens.config import MODEL_FEATURES
 from cohortlens.plans.context import RetailData
@@ -12,6 +12,11 @@ from cohortlens.plans.feature_queries import CUSTOMER_FEATURE_STORE_SQL
 from cohortlens.plans.quality_queries import CLEAN_TRANSACTIONS_SQL
 
 
+def brand_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support, confidence and lift of all pairs of brands that were bought together."""
+    return baskets.brand_affinity(RetailData(spark, data_dir).clean)
+
+
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.describe_features(RetailData(spark, data_dir).train_store)
 

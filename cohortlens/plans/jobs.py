@@ -7,7 +7,9 @@ headline table, read back from what was written.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortlens.config import MODEL_FEATURES
 from cohortlens.functions.runtime import materialize
 from cohortlens.operators import (
-    clustering, features, migration, modeling, personas, quality, seasonality, value,
+    clustering, features, history, migration, modeling, personas, quality, seasonality, value,
 )
 from cohortlens.plans.context import RetailData
 from cohortlens.plans.migration_queries import Replay
@@ -124,6 +126,49 @@ def run_business_value_job(spark: SparkSession, data_dir: str,
     return out.read("segment_scorecard")
 
 
+def refresh_feature_state(d: RetailData, out: OutputStore, loaded_through: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Bring the stored partial sums up to date with the lines loaded since the last refresh.
+
+    Old lines are not read: ``loaded_at`` is filtered in the scan. Returns the sums by
+    receipt and by value. Each load must be complete when it is taken in.
+    """
+    names = ("state_tickets", "state_values", "state_loads")
+    complete = set.intersection(*[set(out.runs(name)) for name in names])
+    before = {name: out.read(name, run=max(complete)) for name in names} if complete else None
+    raw = d.raw
+    if before:
+        raw = raw.where(F.col("loaded_at") > F.lit(before["state_loads"].first()["loaded_through"]))
+    if loaded_through:
+        raw = raw.where(F.col("loaded_at") <= F.lit(loaded_through))
+    lines = quality.customer_lines(quality.clean_transactions(raw))
+    tickets, values = history.ticket_months(lines), history.value_months(lines)
+    loads = raw.select(F.max("loaded_at").alias("loaded_through"))
+    if before:
+        tickets = history.merge_ticket_months(before["state_tickets"], tickets)
+        values = history.merge_value_months(before["state_values"], values)
+        loads = loads.unionByName(before["state_loads"]).select(F.max("loaded_through").alias("loaded_through"))
+    for name, table in zip(names, (tickets, values, loads)):
+        out.write(table, name)
+    return out.read("state_tickets", run=out.run_id), out.read("state_values", run=out.run_id)
+
+
+def run_segment_refresh_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Rescore all customers on all purchases to date and compare with their live segments.
+
+    The first run reads all lines, later ones only what was loaded since. Writes the
+    refreshed store with its ``cluster``.
+    """
+    r = Replay(spark, data_dir)
+    d, out = r.data, _store(spark, output_root)
+    store = history.stores_at(*refresh_feature_state(d, out), [d.calendar.holdout_end])
+    out.write(clustering.score_store(store.drop("month_end"), d.model), "refreshed_store")
+    refreshed = out.read("refreshed_store", run=out.run_id).select("customer_id", F.col("cluster").cast("int").alias("refreshed_cluster"))
+    live = migration.current_segments(r.seed, r.scored).select("customer_id", F.col("cluster").alias("live_cluster"))
+    old, new = F.col("live_cluster"), F.col("refreshed_cluster")
+    change = F.when(old == new, F.lit("same")).when(new < old, F.lit("upgrade")).when(new > old, F.lit("downgrade"))
+    return live.join(refreshed, "customer_id", "full_outer").select("customer_id", "live_cluster", "refreshed_cluster", change.alias("change"))
+
+
 REQUIRED_OUTPUTS = (("train_store", "parquet"), ("full_store", "parquet"),
                     ("holdout_lines", "parquet"), ("model/scaler", "parquet"),
                     ("model/centroids", "parquet"), ("event_log", "parquet"),
@@ -200,3 +245,11 @@ def business_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_output_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_stages_and_check(spark, data_dir)
+
+
+def segment_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A refresh in a folder of its own, on top of an earlier one that ended with the loads of the train period."""
+    d = RetailData(spark, data_dir)
+    root = f"{default_output_root(spark)}/segment_refresh/{uuid.uuid4().hex}"
+    refresh_feature_state(d, OutputStore(spark, root), dt.datetime.combine(d.calendar.split_date, dt.time()))
+    return run_segment_refresh_job(spark, data_dir, root)
