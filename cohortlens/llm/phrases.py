@@ -31,9 +31,14 @@ from pyspark.sql import functions as F
 from cohortlens.functions.runtime import shared_folder
 from cohortlens.llm.common import ship_package, text_slices
 
-#: Characters that end a piece; phrases don't reach over them.
-PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
+#: Phrases don't reach over the characters that end a piece. All of them become line feeds, tabs become spaces, capitals small.
 BREAK = "\n"
+PIECE_ENDS = b".,;:!?\x0A\x0B\x0C\x0D"
+CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
+BYTES = bytes.maketrans(PIECE_ENDS + b"\t" + CAPITALS, BREAK.encode() * len(PIECE_ENDS) + b" " + CAPITALS.lower())
+
+#: Bytes of text that a task handles at a time.
+SLICE = 4 << 20
 
 LONGEST = 4
 MIN_COUNT = 30
@@ -48,11 +53,20 @@ FILTER_BITS = 27
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def plain(texts: pa.StringArray) -> pa.StringArray:
+    """Replace ``BYTES``, which never changes the length of a text. Nulls become empty."""
+    texts = pc.fill_null(texts, "")
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    data = texts.buffers()[2]
+    data = data[offsets[0]:offsets[-1]].to_pybytes().translate(BYTES) if data else b""
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(data))
+
+
 class Occurrences:
     """The word occurrences of some texts, in order, with breaks between pieces and between texts."""
 
     def __init__(self, langs: pa.Array, texts: pa.Array):
-        padded = pc.replace_substring(pc.fill_null(texts, ""), BREAK, f" {BREAK} ")
+        padded = pc.replace_substring(plain(texts), BREAK, f" {BREAK} ")
         lists = pc.split_pattern(pc.binary_join_element_wise(padded, pa.scalar(BREAK), " "), " ")
         words = lists.flatten()
         filled = pc.not_equal(words, "")
@@ -105,14 +119,13 @@ def _stored(table: DataFrame) -> DataFrame:
 
 def _pieces(docs: DataFrame, text: str, lang: str) -> DataFrame:
     """The relation of all word occurrences, computed from the texts whenever it is read."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ\t", "abcdefghijklmnopqrstuvwxyz ")
-    return docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.regexp_replace(lowered, PIECE_ENDS, BREAK).alias("text"))
+    return docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text"))
 
 
 def _phrase_counts(relation: DataFrame, length: int) -> DataFrame:
     """Exact number of occurrences of each phrase: lang, phrase, words, a."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             found = Occurrences(batch["lang"], batch["text"])
             first, counts = found.groups(found.starts(length), length)
             parts = [found.words.take(pa.array(found.codes[first + k])) for k in range(length)]
@@ -126,7 +139,7 @@ def _phrase_counts(relation: DataFrame, length: int) -> DataFrame:
 def _group_hashes(relation: DataFrame, length: int) -> DataFrame:
     """Number of occurrences by hash of the phrase: at least that of each phrase with this hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             found = Occurrences(batch["lang"], batch["text"])
             groups, counts = np.unique(found.hashes(found.starts(length), length).view(np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(groups), pa.array(counts.astype(np.int32))], ["hash", "a"])
@@ -136,7 +149,7 @@ def _group_hashes(relation: DataFrame, length: int) -> DataFrame:
 
 def _hashes_of(phrases: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "phrase"):
+        for batch in text_slices(batches, "phrase", SLICE):
             found = Occurrences(batch["lang"], batch["phrase"])
             yield pa.RecordBatch.from_arrays([pa.array(found.hashes(found.starts(length), length).view(np.int64))], ["hash"])
 
@@ -158,7 +171,7 @@ def _semi_join(relation: DataFrame, frequent: DataFrame, length: int) -> DataFra
     shared = relation.sparkSession.sparkContext.broadcast(_bitmap(frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             found = Occurrences(batch["lang"], batch["text"])
             starts = found.starts(length)
             bit = (found.hashes(starts, length) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
