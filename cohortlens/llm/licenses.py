@@ -9,6 +9,7 @@ detection inside a longer one is suppressed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -44,7 +45,7 @@ LICENSES = {
     "epl-2": (["eclipse public licen[sc]e (?:version |v )?2(?: 0)?"], ["epl 2 0"], ["eclipse org legal epl 2 0"]),
     "epl-1": (["eclipse public licen[sc]e (?:version |v )?1(?: 0)?"], ["epl 1 0"], ["eclipse org legal epl v10"]),
     "cddl": (["common development and distribution licen[sc]e"], ["cddl 1 [01]"], ["opensource org licenses cddl"]),
-    "eupl": (["european union public licen[sc]e"], ["eupl 1 [12]"], ["joinup ec europa eu [a-z0-9 ]*eupl"]),
+    "eupl": (["european union public licen[sc]e"], ["eupl 1 [12]"], ["joinup ec europa eu (?:[a-z0-9]+ ){0,9}eupl"]),
     "artistic-2": (["artistic licen[sc]e 2(?: 0)?"], ["artistic 2 0"], ["opensource org licenses artistic 2 0"]),
     "bsl-1": (["boost software licen[sc]e"], ["bsl 1 0"], ["boost org license 1 0"]),
     "zlib": (["zlib licen[sc]e"], ["zlib"], ["opensource org licenses zlib"]),
@@ -123,12 +124,20 @@ def resolve(found: list[Detection]) -> list[Detection]:
     of higher priority stays, then the first label.
     """
     kept: list[Detection] = []
-    for d in sorted(found, key=lambda d: (d.priority > 0, d.start - d.end, d.priority, d.label)):
-        inside = any(k.start <= d.start and d.end <= k.end for k in kept)
-        if d.priority == 0 or not inside:
+    reach = -1
+    # By start, the longer first: what starts no later and ends no earlier has been seen.
+    for d in sorted(found, key=lambda d: (d.start, -d.end, d.priority, d.label)):
+        if d.priority == 0 or d.end > reach:
             kept.append(d)
-    return [d for d in kept if d.priority == 0 or not any(
-        k.priority < d.priority and k.start < d.end and d.start < k.end and k.end - k.start >= d.end - d.start for k in kept)]
+        reach = max(reach, d.end)
+    starts = [d.start for d in kept]
+    longest = max((d.end - d.start for d in kept), default=0)
+
+    def crossed(d: Detection) -> bool:
+        near = kept[bisect_right(starts, d.start - longest):bisect_left(starts, d.end)]
+        return any(k.priority < d.priority and k.end > d.start and k.end - k.start >= d.end - d.start for k in near)
+
+    return [d for d in kept if d.priority == 0 or not crossed(d)]
 
 
 @lru_cache(maxsize=1)
@@ -148,11 +157,12 @@ def scan(text: str) -> tuple[int, list[Detection]]:
     if not any(k in lowered for k in KEYWORDS):
         return len(found_words), []
     found = []
+    spaces = [i for i, c in enumerate(lowered) if c == " "]
     for rule in rules_in_order():
         if rule.keyword in lowered:
             at = 0
             while match := rule.pattern.search(lowered, at):
-                start = lowered.count(" ", 0, match.start()) - 1
+                start = bisect_left(spaces, match.start()) - 1
                 found.append(Detection(start, start + match.group().count(" ") + 1, rule.priority, rule.label, rule.score))
                 at = match.start() + 1
     return len(found_words), resolve(found)

@@ -176,8 +176,10 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     repeated = materialize(repeated_lines(docs, key, text))
     by_doc = sized_broadcast(repeated).groupBy("doc", "text_hash").agg(
         F.sort_array(F.collect_set(F.struct("line", "kept_doc", "kept_line"))).alias("removed"))
-    joined = docs.join(by_doc, (F.col(key) == F.col("doc")) & (F.xxhash64(text) == F.col("text_hash")), "left")
-    gone = F.transform("removed", lambda r: r["line"])
-    kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains(gone, i)), "\n")
-    return joined.select(*[F.when(F.col("removed").isNull(), F.col(text)).otherwise(kept).alias(c) if c == text else F.col(f"`{c}`")
-                           for c in docs.columns], F.coalesce("removed", F.array()).alias("removed"))
+    # Packed, the columns of the input can't clash with those of the join.
+    rows = docs.select(F.struct("*").alias("row"), F.col(f"`{key}`").alias("own_key"), F.xxhash64(f"`{text}`").alias("own_hash"))
+    joined = rows.join(by_doc, (F.col("own_key") == F.col("doc")) & (F.col("own_hash") == F.col("text_hash")), "left")
+    whole, gone = F.col("row")[text], F.transform("removed", lambda r: r["line"])
+    kept = F.array_join(F.filter(F.split(whole, "\n", -1), lambda line, i: ~F.array_contains(gone, i)), "\n")
+    return joined.select(*[(F.when(F.col("removed").isNull(), whole).otherwise(kept) if c == text else F.col("row")[c]).alias(c) for c in docs.columns],
+                         F.coalesce("removed", F.array()).alias("removed"))

@@ -152,9 +152,8 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     units = (sizes.join(targets.drop("units"), sizes["source"].eqNullSafe(targets["source"]))
              .select("source_no", "unit", "size", (F.col("ratio") - F.floor("ratio")).alias("chance")))
     chosen = sized_broadcast(choose(units, seed))
-    targets = targets.select(F.col("source").alias("__source"), "source_no", "source_size", "target", "ratio")
-    rows = docs.withColumn("size", size).withColumn("__unit", unit)
-    placed = rows.join(targets, rows[source].eqNullSafe(targets["__source"]))
-    joined = placed.join(chosen.withColumnRenamed("unit", "__unit"), ["source_no", "__unit"])
-    return joined.select(*[F.col(f"`{c}`") for c in docs.columns], "size", "source_size", "target",
+    # Packed, the columns of the input can't clash with those of the joins.
+    rows = docs.select(F.struct("*").alias("row"), F.col(f"`{source}`").alias("own_source"), size.alias("size"), unit.alias("unit"))
+    placed = rows.join(targets.drop("units"), F.col("own_source").eqNullSafe(F.col("source"))).join(chosen, ["source_no", "unit"])
+    return placed.select(*[F.col("row")[c].alias(c) for c in docs.columns], "size", "source_size", "target",
                          (F.floor("ratio") + F.round("chance")).cast("int").alias("copies"))

@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -22,6 +23,8 @@ from cohortlens.llm.common import ship_package, text_slices
 #: How byte-level vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_SPACE = regex.compile(r"\s{1000,}")
+
 #: Given a text, the first and past-the-end character of each section, in order and without overlap.
 Sections = Callable[[str], tuple[np.ndarray, np.ndarray]]
 
@@ -42,10 +45,25 @@ def encoder(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}), lengths
 
 
+def encode(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    """Tokens of ``text``.
+
+    The library can't search through very long runs of white space. ``SPLIT`` makes one
+    piece of such a run, but for its last character if more text follows, so it is encoded as one.
+    """
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at:run.start()])
+        ids += encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def token_spans(text: str, ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
     """First and past-the-end character of every token. A token with only the tail of a character's bytes spans that character."""
     encoding, lengths = encoder(ranks)
-    ends = np.cumsum(lengths[np.asarray(encoding.encode_ordinary(text), np.int64)])
+    ends = np.cumsum(lengths[np.asarray(encode(text, encoding), np.int64)])
     begins = np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80
     characters = np.concatenate([[0], np.cumsum(begins)])
     starts = np.concatenate([[0], ends[:-1]])[:len(ends)]

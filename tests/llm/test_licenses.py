@@ -30,3 +30,8 @@ def test_priority_and_containment():
 def test_every_rule_passes_the_keyword_prefilter():
     for rule in licenses.compile_rules():
         assert rule.keyword and any(k.strip() in f" {rule.keyword} " for k in licenses.KEYWORDS), rule.pattern.pattern
+
+
+def test_many_mentions_in_one_text():
+    words, found = licenses.scan("licensed under the MIT license, apache license version 2.0; cc by nc 4.0. " * 10_000)
+    assert words == 150_000 and len([d for d in found if d.priority == 0]) == 30_000

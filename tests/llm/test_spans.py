@@ -29,3 +29,13 @@ def test_spans_and_totals_match_the_library(odd_docs, odd_texts, no_docs):
 def test_crossing_tokens_go_to_the_section_with_most_of_them():
     owner, crossing = spans.allocate(np.array([0, 3, 8, 12]), np.array([3, 8, 12, 14]), np.array([0, 5, 10]), np.array([5, 10, 12]))
     assert owner.tolist() == [0, 1, 1, -1] and crossing.tolist() == [False, True, True, False]
+
+
+def test_very_long_white_space():
+    ranks = spans.read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    encoding, _ = spans.encoder(ranks)
+    for run in (" " * 1_500, " \n\t" * 700, "\n" * 1_000):
+        for text in (run, f"a{run}", f"a{run}b", f"{run}　é"):
+            assert spans.encode(text, encoding) == encoding.encode_ordinary(text)
+    starts, ends = spans.token_spans("a" + " " * 1_000_000 + "b", ranks)
+    assert ends[-1] == 1_000_002
