@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.runtime import shared_folder
@@ -21,15 +21,15 @@ from cohortlens.llm.common import read_table, word_count
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return _columns(quality.judge(docs).where("kept"), docs)
+    return _unpacked(quality.judge(_packed(docs)).where("kept"), docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeated lines go. So does a document that consists of nothing else, as an earlier one holds all of it."""
-    cleaned = lines.drop_repeated_lines(docs)
+    cleaned = lines.drop_repeated_lines(_packed(docs))
     left = cleaned.where((F.size("removed") == 0) | (word_count(F.col("text")) > 0))
-    changed = F.when(F.size("removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return _columns(left.withColumn("n_chars", changed), docs)
+    changed = F.when(F.size("removed") > 0, F.length("text").cast("long")).otherwise(F.col("rest.n_chars"))
+    return _unpacked(left, docs, n_chars=changed)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: not at all, once, or up to three times."""
-    mixed = mixing.mix(docs).where("copies > 0")
-    return _columns(mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs)
+    mixed = mixing.mix(_packed(docs)).where("copies > 0")
+    return _unpacked(mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,8 +59,17 @@ STAGES = [
 ]
 
 
-def _columns(df: DataFrame, like: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f"`{c}`") for c in like.columns])
+#: Columns that the operators read. The others go past them in one column, so that none is taken for an operator's own.
+READ = ("doc_id", "text", "source")
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    return docs.select(*READ, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in READ]).alias("rest"))
+
+
+def _unpacked(df: DataFrame, like: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``like``, in its order."""
+    return df.select(*[changed[c].alias(c) if c in changed else F.col(c) if c in READ else F.col("rest")[c].alias(c) for c in like.columns])
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
