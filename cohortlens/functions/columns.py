@@ -16,6 +16,8 @@ US_DATE_REGEX = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 ISO_DATE_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 # Plain decimal number, optionally signed, optionally with an exponent.
 NUMBER_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Digits of the longest id that is written out from scientific notation.
+LONGEST_ID = 400
 
 
 def col(c: str | Column) -> Column:
@@ -57,21 +59,22 @@ def canonical_id(c: str | Column) -> Column:
 
     The id is trimmed. If it is a number with an integer value (plain digits,
     a ``.0`` suffix or scientific notation), it becomes decimal integer text
-    without sign plus, leading zeros or exponent. The value is read as an
-    exact decimal, never through binary floating point, so 19-digit ids keep
+    without sign plus, leading zeros or exponent. The value is read from its
+    digits, never through binary floating point, so ids of any length keep
     every digit. Any other text stays trimmed; null stays null.
     """
     t = F.btrim(col(c), F.lit(" \t\n\r\f\v"))
-    is_number = t.rlike(NUMBER_REGEX)
-    whole = t.try_cast("decimal(38,0)")
-    fine = t.try_cast("decimal(38,18)")
-    # Compare at the fine scale: a mixed-scale comparison would round first.
-    same = fine == whole.cast("decimal(38,18)")
-    # Too long for the fine scale: integral if the exponent covers all digits after the point.
-    digits = F.length(F.regexp_extract(t, r"\.(\d*?)0*([eE]|$)", 1))
-    exponent = F.coalesce(F.regexp_extract(t, r"[eE]([+-]?\d+)$", 1).try_cast("int"), F.lit(0))
-    integral = is_number & whole.isNotNull() & F.coalesce(same, digits <= exponent)
-    return F.when(integral, whole.cast("string")).otherwise(t)
+    before, after = F.regexp_extract(t, r"^[+-]?(\d*)", 1), F.regexp_extract(t, r"\.(\d*)", 1)
+    exponent = F.when(t.rlike("[eE]"), F.regexp_extract(t, r"[eE]([+-]?\d+)$", 1).try_cast("int")).otherwise(F.lit(0))
+    # The digits up to the last that isn't 0, and where the decimal point is among them.
+    digits = F.rtrim(F.concat(before, after), F.lit("0"))
+    point = F.length(before).cast("long") + exponent
+    number = F.ltrim(F.rpad(digits, F.greatest(F.least(point, F.lit(LONGEST_ID)), F.lit(0)).cast("int"), "0"), F.lit("0"))
+    sign = F.when(t.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return (F.when(t.rlike(r"^-?[1-9]\d*$") | ~t.rlike(NUMBER_REGEX), t)
+            .when(digits.rlike("^0*$"), F.lit("0"))
+            .when((F.length(digits) <= point) & (point <= LONGEST_ID), F.concat(sign, number))
+            .otherwise(t))
 
 
 def contains_any(c: str | Column, markers: Iterable[str]) -> Column:

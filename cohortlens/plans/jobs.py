@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortlens.config import MODEL_FEATURES
 from cohortlens.functions.runtime import materialize
 from cohortlens.operators import (
-    clustering, features, history, migration, modeling, personas, quality, seasonality, value,
+    clustering, features, history, lookup, migration, modeling, personas, quality, seasonality, value,
 )
 from cohortlens.plans.context import RetailData
 from cohortlens.plans.migration_queries import Replay
@@ -169,6 +169,24 @@ def run_segment_refresh_job(spark: SparkSession, data_dir: str, output_root: str
     return live.join(refreshed, "customer_id", "full_outer").select("customer_id", "live_cluster", "refreshed_cluster", change.alias("change"))
 
 
+def write_customer_profiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write what a lookup returns for every scored customer, laid out for point reads. Returns the stored table."""
+    r = Replay(spark, data_dir)
+    d, out = r.data, _store(spark, output_root)
+    campaigns = personas.playbook_assignment(d.scored_store, d.playbook, d.persona_names, personas.segment_profile(d.scored_store))
+    profiles = lookup.customer_profiles(d.scored_store, d.persona_names, r.events, campaigns)
+    out.write(lookup.for_point_reads(profiles), "customer_profiles", options=lookup.LAYOUT)
+    return out.read("customer_profiles", run=out.run_id)
+
+
+def customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers for all cards used on the last day of the hold-out period, under every way their codes are written."""
+    d = RetailData(spark, data_dir)
+    day = quality.clean_transactions(d.raw, {"requested_id": F.col("card_code")}).where(F.col("txn_date") == F.lit(d.calendar.holdout_end))
+    requests = day.where("requested_id IS NOT NULL").select("requested_id").distinct()
+    return lookup.answer(write_customer_profiles(spark, data_dir), requests)
+
+
 REQUIRED_OUTPUTS = (("train_store", "parquet"), ("full_store", "parquet"),
                     ("holdout_lines", "parquet"), ("model/scaler", "parquet"),
                     ("model/centroids", "parquet"), ("event_log", "parquet"),

@@ -41,8 +41,8 @@ class OutputStore:
         return f"{self.root}/{name}/run={self.run_id}"
 
     def write(self, df: DataFrame, name: str, fmt: str = "parquet",
-              partition_by: list[str] | None = None) -> str:
-        writer = df.write.mode("errorifexists").format(fmt)
+              partition_by: list[str] | None = None, options: dict[str, str] | None = None) -> str:
+        writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
         if fmt == "json":
             writer = writer.option("encoding", "UTF-8")
         if partition_by:

@@ -21,7 +21,9 @@ from cohortlens.sources.outputs import OutputStore
 
 def test_ids_keep_long_fractions_and_lose_all_white_space(spark):
     cases = {"\t42 \n": "42", "123456789012345678901.5": "123456789012345678901.5", "123456789012345678901.0": "123456789012345678901",
-             "-8.170680123456789E+18": "-8170680123456789000", "007.0": "7", "1.5": "1.5", "AB 1": "AB 1"}
+             "-8.170680123456789E+18": "-8170680123456789000", "007.0": "7", "1.5": "1.5", "AB 1": "AB 1",
+             "1e-30": "1e-30", "0" * 5 + "123456789" * 5: "123456789" * 5, "5000e-3": "5", "+0.0": "0", "-0": "0", "-12.50e1": "-125", ".5e1": "5",
+             "1e2147483647": "1e2147483647", "1e99999999999": "1e99999999999", "-0010": "-10", "": "", "1.": "1"}
     rows = spark.createDataFrame([(k,) for k in cases], "v string").select("v", canonical_id("v").alias("id")).collect()
     assert {r.v: r.id for r in rows} == cases
 
