@@ -47,14 +47,18 @@ def components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: link every larger neighbour to
     the smallest one, then every smaller neighbour. Paths shorten by half or
     more each time, so a few rounds are enough for long chains too.
+
+    The smallest item of a large group has an edge to all others. Minima are stored, with
+    one row for each item, before the edges are joined to them. So the edges of one item
+    stay where they are, or Spark splits them as it does in any skewed join.
     """
     edges = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        roots = large.groupBy("a").agg(F.min("b").alias("m"))
+        smallest = sized_broadcast(materialize(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))))
+        large = materialize(both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        roots = sized_broadcast(materialize(large.groupBy("a").agg(F.min("b").alias("m"))))
         small = large.join(roots, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
                                                                 F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         edges = materialize(small.select("e.*").where("a <> b").distinct())
