@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortlens.config import MODEL_FEATURES
 from cohortlens.functions.runtime import materialize
 from cohortlens.operators import (
-    clustering, features, history, lookup, migration, modeling, personas, quality, seasonality, value,
+    clustering, features, history, lookup, migration, modeling, personas, quality, seasonality, sweep, value,
 )
 from cohortlens.plans.context import RetailData
 from cohortlens.plans.migration_queries import Replay
@@ -74,9 +74,9 @@ def run_segmentation_training_job(spark: SparkSession, data_dir: str,
     out = _store(spark, output_root)
     scaler = clustering.fit_scaler(d.train_store, MODEL_FEATURES)
     vectors = materialize(clustering.standardize(d.train_store, scaler))
-    sweep = materialize(modeling.select_k(vectors, scaler, ks, 42, n_init))
-    out.write(sweep, "k_sweep")
-    chosen = sweep.filter("chosen").select("k").first()
+    scores = materialize(sweep.select_k(vectors, ks, 42, n_init))
+    out.write(scores, "k_sweep")
+    chosen = scores.filter("chosen").select("k").first()
     k = int(chosen["k"]) if chosen else 9
     fit = modeling.fit_kmeans(vectors, scaler, k, 42, n_init)
     save_model(out, fit.model)
