@@ -187,6 +187,18 @@ def customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.answer(write_customer_profiles(spark, data_dir), requests)
 
 
+def run_segment_report_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write the profile report and the scorecard as CSV files for spreadsheets; returns the report as read back."""
+    d = RetailData(spark, data_dir)
+    out = _store(spark, output_root)
+    profile = materialize(personas.segment_profile(d.scored_store))
+    products = personas.segment_top_products(d.scored_store, d.train)
+    report = personas.segment_report(profile, products, personas.segment_deltas(profile, d.scored_store))
+    out.write_csv(report, "segment_report")
+    out.write_csv(value.segment_scorecard(d.scored_store, d.persona_names), "segment_scorecard_csv")
+    return out.read_csv("segment_report", report.schema)
+
+
 REQUIRED_OUTPUTS = (("train_store", "parquet"), ("full_store", "parquet"),
                     ("holdout_lines", "parquet"), ("model/scaler", "parquet"),
                     ("model/centroids", "parquet"), ("event_log", "parquet"),
@@ -271,3 +283,7 @@ def segment_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = f"{default_output_root(spark)}/segment_refresh/{uuid.uuid4().hex}"
     refresh_feature_state(d, OutputStore(spark, root), dt.datetime.combine(d.calendar.split_date, dt.time()))
     return run_segment_refresh_job(spark, data_dir, root)
+
+
+def segment_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_segment_report_job(spark, data_dir)

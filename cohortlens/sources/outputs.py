@@ -15,6 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.runtime import shared_folder
 
+#: For CSV files that keep null, empty text, quotes, line breaks and outer spaces apart: null is an empty field, empty text a quoted one.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+#: Stands for a quoted empty field while a file is read, as Spark would take it for a null. No text holds this character.
+EMPTY_TEXT = "\ufdd0"
+
 OUTPUT_CONF = "spark.cohortlens.output.dir"
 
 
@@ -51,6 +57,18 @@ class OutputStore:
         writer.save(path)
         return path
 
+    def write_csv(self, df: DataFrame, name: str) -> str:
+        """Write a report of a few rows as one CSV file with a header."""
+        return self.write(df.coalesce(1), name, "csv", options=CSV_OPTIONS)
+
+    def read_csv(self, name: str, schema) -> DataFrame | None:
+        """The newest report ``name``, as it was before it was written."""
+        path = self.latest_path(name)
+        if path is None:
+            return None
+        read = self.spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, emptyValue=EMPTY_TEXT).csv(path)
+        return read.replace(EMPTY_TEXT, "")
+
     def runs(self, name: str) -> list[str]:
         """Ids of the completed runs of ``name``, oldest first, on any storage that Spark can write to.
 

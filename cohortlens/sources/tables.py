@@ -9,8 +9,10 @@ declared schemas.
 
 from __future__ import annotations
 
+import csv
 import os
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,28 +134,43 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
                          "purchase lines")
 
 
+CSV_OPTIONS = {"quote": '"', "escape": '"', "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _csv_files(spark: SparkSession, path: str) -> dict[tuple[tuple[str, ...], bool], list[str]]:
+    """Files of ``path`` by their column names and by whether a field may hold a line break.
+
+    Tasks look through the lines: the first one of a file names its columns, and an odd number
+    of quotes shows a field that goes on in the next line. One row for each file comes back.
+    """
+    lines = spark.read.option("pathGlobFilter", "*.csv").text(path).select(
+        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("id"))
+    first = F.when(F.col("file_block_start") == 0, F.col("id"))
+    found = lines.groupBy("file_path").agg(
+        F.min_by("value", first).alias("header"),
+        F.bool_or(F.length(F.regexp_replace("value", '[^"]+', "")) % 2 == 1).alias("broken")).collect()
+    files: dict[tuple[tuple[str, ...], bool], list[str]] = {}
+    for row in found:
+        names = next(csv.reader([row["header"].removeprefix("\ufeff")]))
+        files.setdefault((tuple(names), row["broken"]), []).append(unquote(row["file_path"]))
+    return files
+
+
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw purchase lines from a folder of UTF-8 CSV files with header rows.
 
     Columns are found by name in each file, so their order may differ. Every
     field is read as text first and then given its declared type; an empty
     field is null. Fields may hold quotes (doubled), commas and line breaks.
+    Files without line breaks in fields are split among tasks. One Spark job looks at all
+    files, however many there are. Files without a header row are left out.
     Raises ``MissingColumnError`` if any file lacks a required column.
     """
-    files = [r["path"] for r in spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path).select("path").collect()]
-    parts: dict[tuple[str, ...], list[str]] = {}
-
-    def read(paths: list[str]):
-        return spark.read.options(header=True, quote='"', escape='"', multiLine=True, encoding="UTF-8", emptyValue="",
-                                  ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(paths)
-
-    for file in files:
-        header = read([file])
-        check_columns(header.schema, REQUIRED_LINE_COLUMNS, file)
-        parts.setdefault(tuple(header.columns), []).append(file)
     typed = []
-    for names, paths in parts.items():
-        rows = read(paths)
+    for (names, broken), paths in sorted(_csv_files(spark, path).items()):
+        schema = StructType([StructField(name, StringType()) for name in names])
+        check_columns(schema, REQUIRED_LINE_COLUMNS, ", ".join(sorted(paths)[:3]))
+        rows = spark.read.schema(schema).options(**CSV_OPTIONS, header=True, emptyValue="", multiLine=broken).csv(paths)
         typed.append(rows.select(*[
             F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) if f.name in names else F.lit(None).cast(f.dataType).alias(f.name)
             for f in RAW_LINE_SCHEMA.fields]))

@@ -28,3 +28,28 @@ def test_persona_cards_round_trip_and_stage_check(spark, sf0001):
     checks = {r["check"]: r for r in jobs.run_stages_and_check(spark, sf0001, root).collect()}
     assert all(r["passed"] for r in checks.values() if r["required"])
     assert checks["output:seasonality_index"]["required"] is False
+
+
+def test_csv_reports_keep_every_text_apart(spark):
+    texts = [None, "", " ", ' "a", b ', "line\nbreak", "back\\slash", "é,;", '""', "null", "'"]
+    rows = spark.createDataFrame([(i, t, i / 3 * 1e9, None if i % 2 else i) for i, t in enumerate(texts)], "id int, t string, x double, n long")
+    store = OutputStore(spark, tempfile.mkdtemp(prefix="csv-report-", dir="/tmp"))
+    assert store.read_csv("report", rows.schema) is None
+    path = store.write_csv(rows, "report")
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
+    assert sorted(store.read_csv("report", rows.schema).collect()) == sorted(rows.collect())
+
+
+def test_segment_report(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="report-", dir="/tmp")
+    d = RetailData(spark, sf0001)
+    profile = personas.segment_profile(d.scored_store)
+    report = {r.cluster: r for r in jobs.run_segment_report_job(spark, sf0001, root).collect()}
+    assert set(report) == {r.cluster for r in profile.collect()}
+    for r in profile.collect():
+        assert tuple(report[r.cluster])[:len(r)] == tuple(r)
+    for r in personas.segment_deltas(profile, d.scored_store).collect():
+        assert report[r.cluster][f"delta_{r.kpi}"] == r.delta_pct
+    for r in personas.segment_top_products(d.scored_store, d.train).collect():
+        assert (report[r.cluster].top_category, report[r.cluster].top_brand) == (r.top_category, r.top_brand)
+    assert OutputStore(spark, root).latest_path("segment_scorecard_csv")

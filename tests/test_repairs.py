@@ -135,6 +135,17 @@ def test_csv_import_equals_the_typed_table(spark):
     lines.where("ticket_id >= 3").select(*reversed(lines.columns)).coalesce(1).write.options(**options).mode("append").csv(f"{folder}/a")
     got = quality.clean_transactions(tables.read_csv_lines(spark, f"{folder}/a"))
     assert sorted(map(str, got.collect())) == sorted(map(str, quality.clean_transactions(lines).collect()))
+    # The number of jobs does not grow with the number of files, and files without line breaks can be split.
+    group = spark.sparkContext.statusTracker()
+    jobs_of = {}
+    for name, files in (("few", 2), ("many", 9)):
+        lines.where("ticket_id <> 2").repartition(files).write.options(**options).csv(f"{folder}/with space {name}")
+        spark.sparkContext.setJobGroup(name, name)
+        read = tables.read_csv_lines(spark, f"{folder}/with space {name}")
+        jobs_of[name] = len(group.getJobIdsForGroup(name))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert read.count() == 3
+    assert jobs_of["few"] == jobs_of["many"]
     lines.drop("card_code").write.options(**options).mode("append").csv(f"{folder}/a")
     with pytest.raises(tables.MissingColumnError):
         tables.read_csv_lines(spark, f"{folder}/a")
