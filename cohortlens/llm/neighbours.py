@@ -22,7 +22,12 @@ from cohortlens.llm.common import ship_package
 
 #: Vectors from which centroids and the visited share are learnt, at most.
 SAMPLE_VECTORS = 8_192
+#: Centroids of each half at least, if the sample has enough vectors for them. Their number grows with the
+#: table, so that a cell holds about ``CELL_VECTORS`` of it.
 CENTROIDS = 16
+CELL_VECTORS = 200
+#: Vectors in the sample for each centroid.
+SAMPLE_PER_CENTROID = 64
 TARGET_RECALL = 0.96
 BLOCK_VECTORS = 4_096
 #: Queries that one task compares with a block, about.
@@ -42,8 +47,8 @@ class Codebooks:
         half = self.left.shape[1]
         return nearest(vectors[:, :half], self.left), nearest(vectors[:, half:], self.right)
 
-    def visit(self, query: np.ndarray, weights: np.ndarray) -> list[tuple[int, int]]:
-        """Pairs of centroids by summed distance until ``share`` of the weight is covered.
+    def visit(self, query: np.ndarray, weights: np.ndarray, counts: np.ndarray | None = None, least: int = 0) -> list[tuple[int, int]]:
+        """Pairs of centroids by summed distance until ``share`` of the weight is covered, and ``least`` rows by their ``counts``.
 
         The distance of a centroid is its negative inner product with the query's half.
         """
@@ -51,13 +56,14 @@ class Codebooks:
         near, far = -(self.left @ query[:half]), -(self.right @ query[half:])
         order_a, order_b = np.argsort(near, kind="stable"), np.argsort(far, kind="stable")
         heap, seen, visited, covered = [(near[order_a[0]] + far[order_b[0]], 0, 0)], {(0, 0)}, [], 0.0
-        needed = self.share * weights.sum()
-        while heap and covered < needed:
+        needed, rows = self.share * weights.sum(), 0
+        while heap and (covered < needed or rows < least):
             _, i, j = heapq.heappop(heap)
             a, b = int(order_a[i]), int(order_b[j])
             if weights[a, b]:
                 visited.append((a, b))
                 covered += weights[a, b]
+                rows += counts[a, b] if counts is not None else 0
             for step in ((i + 1, j), (i, j + 1)):
                 if step not in seen and step[0] < len(order_a) and step[1] < len(order_b):
                     seen.add(step)
@@ -85,9 +91,10 @@ def even_weights(counts: np.ndarray) -> np.ndarray:
     return np.minimum(counts, 4 * counts.sum() / max(1, (counts > 0).sum()))
 
 
-def learn(sample: np.ndarray, neighbours: int, target: float = TARGET_RECALL) -> Codebooks:
-    """Fit both codebooks, then find the share of rows that holds ``target`` of the sample's true neighbours."""
-    count, half = max(1, min(CENTROIDS, len(sample) // 64)), sample.shape[1] // 2
+def learn(sample: np.ndarray, neighbours: int, rows: int = 0, target: float = TARGET_RECALL) -> Codebooks:
+    """Fit codebooks for a table of ``rows`` vectors, then find the share of them that holds ``target`` of the sample's true neighbours."""
+    wanted = max(CENTROIDS, round((rows / CELL_VECTORS) ** 0.5))
+    count, half = max(1, min(wanted, len(sample) // SAMPLE_PER_CENTROID)), sample.shape[1] // 2
     books = Codebooks(centroids_of(sample[:, :half], count), centroids_of(sample[:, half:], count), 1.0)
     if count == 1:
         return books
@@ -112,10 +119,10 @@ def learn(sample: np.ndarray, neighbours: int, target: float = TARGET_RECALL) ->
 TASK = ["a", "block", "part"]
 
 
-def deal(placed: DataFrame, books: Codebooks) -> tuple[DataFrame, DataFrame]:
+def deal(placed: DataFrame, books: Codebooks, neighbours: int = NEIGHBOURS) -> tuple[DataFrame, DataFrame]:
     """Queries and indexed rows by ``TASK``. ``placed``: id, vector, is_query and the cell (a, b) of each row."""
     counts, asked = np.zeros((len(books.left), len(books.right))), 0
-    for row in placed.groupBy("a", "b").agg(F.count("*").alias("n"), F.count_if("is_query").alias("asked")).collect():  # one row per cell, CENTROIDS squared at most
+    for row in placed.groupBy("a", "b").agg(F.count("*").alias("n"), F.count_if("is_query").alias("asked")).collect():  # one row per cell
         counts[row["a"], row["b"]] = row["n"]
         asked += row["asked"]
     blocks, weights = np.ceil(counts.sum(axis=1) / BLOCK_VECTORS).astype(int), even_weights(counts)
@@ -125,7 +132,7 @@ def deal(placed: DataFrame, books: Codebooks) -> tuple[DataFrame, DataFrame]:
         for batch in batches:
             for query, vector, part in zip(batch["id"], batch["vector"], batch["part"]):
                 cells: dict[int, list[int]] = {}
-                for a, b in books.visit(vector, weights):
+                for a, b in books.visit(vector, weights, counts, neighbours + 1):  # one may be the query itself
                     cells.setdefault(a, []).append(b)
                 for a, bs in cells.items():
                     for block in range(blocks[a]):
@@ -169,7 +176,7 @@ def search(vectors: DataFrame, is_query, key: str = "vec_id", vector: str = "emb
     result = f"query_id {dict(vectors.dtypes)[key]}, {key} {dict(vectors.dtypes)[key]}, score double"
     if not len(sample):
         return spark.createDataFrame([], result).selectExpr("query_id", "1 AS rank", key, "score")
-    books = learn(np.stack(sample.to_list()), neighbours)
+    books = learn(np.stack(sample.to_list()), neighbours, vectors.count())
 
     def place(batches):
         for batch in batches:
@@ -179,7 +186,7 @@ def search(vectors: DataFrame, is_query, key: str = "vec_id", vector: str = "emb
 
     types = f"id {dict(vectors.dtypes)[key]}, vector array<double>, is_query boolean, a int, b int"
     placed = materialize(rows.mapInPandas(place, types))
-    queries, entries = deal(placed, books)
+    queries, entries = deal(placed, books, neighbours)
 
     def rerank(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or held.empty:

@@ -52,3 +52,15 @@ def test_tasks_hold_a_bounded_number_of_queries(spark, monkeypatch):
     assert queries.groupBy(*neighbours.TASK).count().agg(F.max("count")).first()[0] < 200  # of 1,000
     assert entries.groupBy(*neighbours.TASK).count().agg(F.max("count")).first()[0] <= neighbours.BLOCK_VECTORS
     assert found() == whole and len(whole) == 20_000
+
+
+def test_centroids_grow_with_the_table_and_every_query_gets_enough_candidates():
+    sample = np.random.default_rng(5).normal(size=(4_096, 8))
+    assert [len(neighbours.learn(sample, 5, rows).left) for rows in (0, 100_000, 500_000, 10**9)] == [16, 22, 50, 64]
+    books = neighbours.learn(sample, 5, 500_000)
+    books.share = 0.0
+    a, b = books.cells(sample)
+    counts = np.zeros((50, 50))
+    np.add.at(counts, (a, b), 1)
+    for query in sample[:50]:
+        assert sum(counts[cell] for cell in books.visit(query, counts, counts, 21)) >= 21
