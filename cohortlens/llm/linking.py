@@ -56,9 +56,9 @@ def components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = sized_broadcast(materialize(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))))
+        smallest = materialize(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")))
         large = materialize(both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
-        roots = sized_broadcast(materialize(large.groupBy("a").agg(F.min("b").alias("m"))))
+        roots = materialize(large.groupBy("a").agg(F.min("b").alias("m")))
         small = large.join(roots, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
                                                                 F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         edges = materialize(small.select("e.*").where("a <> b").distinct())
