@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import (
@@ -76,8 +76,8 @@ def ticket_table(lines: DataFrame, amount: str = "sales", discount: str = "disco
     return lines.groupBy(*keys).agg(*aggs)
 
 
-def rfm_from_tickets(tickets: DataFrame, as_of: dt.date) -> DataFrame:
-    return tickets.groupBy("customer_id").agg(
+def _rfm_aggs(as_of: dt.date) -> list[Column]:
+    return [
         F.datediff(F.lit(as_of), F.max("last_date")).cast("bigint").alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("t_sales").alias("monetary"),
@@ -85,7 +85,11 @@ def rfm_from_tickets(tickets: DataFrame, as_of: dt.date) -> DataFrame:
         F.max("t_sales").alias("max_basket"),
         F.avg("t_quantity").alias("avg_items_per_basket"),
         ratio(F.sum("t_discount"), F.sum("t_sales")).alias("discount_ratio"),
-    )
+    ]
+
+
+def rfm_from_tickets(tickets: DataFrame, as_of: dt.date) -> DataFrame:
+    return tickets.groupBy("customer_id").agg(*_rfm_aggs(as_of))
 
 
 def rfm_features(lines: DataFrame, as_of: dt.date, amount: str = "sales",
@@ -137,9 +141,11 @@ def _diversity_aggs(dim: str, prefix_unique: str, prefix: str):
 
 
 def diversity_from_dimensions(dims: DataFrame) -> DataFrame:
+    """Variety of brands and categories, and the number of channels, per customer."""
     return dims.groupBy("customer_id").agg(
         *_diversity_aggs("brand", "unique_brands", "brand"),
         *_diversity_aggs("category", "unique_categories", "category"),
+        F.count_if(F.col("dim") == "channel").alias("nb_channels"),
     )
 
 
@@ -149,14 +155,15 @@ def diversity_features(lines: DataFrame) -> DataFrame:
         "customer_id", *DIVERSITY_COLUMNS)
 
 
-def discounted_share_from_tickets(tickets: DataFrame) -> DataFrame:
-    return tickets.groupBy("customer_id").agg(
-        F.avg((F.col("t_discount") > 0).cast("double")).alias("pct_discounted_txn"))
+def _share_aggs() -> list[Column]:
+    """Shares of tickets with a discount and with an online line."""
+    return [F.avg((F.col("t_discount") > 0).cast("double")).alias("pct_discounted_txn"),
+            F.avg(F.col("t_online").cast("double")).alias("pct_online")]
 
 
 def discounted_ticket_share(lines: DataFrame) -> DataFrame:
     """Share of a customer's tickets whose summed discount is positive."""
-    return discounted_share_from_tickets(ticket_table(lines))
+    return ticket_table(lines).groupBy("customer_id").agg(_share_aggs()[0])
 
 
 def _scaled_sum(df: DataFrame, inputs: Sequence[str], weights: Sequence[float]):
@@ -197,36 +204,31 @@ def curiosity_index_equal_weight(features: DataFrame) -> DataFrame:
                                F.lit(100.0) * _scaled_sum(features, inputs, weights))
 
 
-def channel_from(tickets: DataFrame, dims: DataFrame) -> DataFrame:
-    online = tickets.groupBy("customer_id").agg(
-        F.avg(F.col("t_online").cast("double")).alias("pct_online"))
-    channels = (dims.filter(F.col("dim") == "channel").groupBy("customer_id")
-                .agg(F.count(F.lit(1)).alias("nb_channels")))
-    return (online.join(channels, "customer_id", "left")
-            .withColumn("nb_channels", F.coalesce("nb_channels", F.lit(0)).cast("bigint"))
-            .withColumn("is_omnichannel", (F.col("nb_channels") >= 2).cast("bigint")))
-
-
 def channel_features(lines: DataFrame,
                      online_markers: Sequence[str] = FEATURE_ONLINE_MARKERS) -> DataFrame:
     """Distinct channels, share of tickets with an online line, omnichannel flag."""
-    tickets = ticket_table(lines, online_markers=online_markers)
-    return channel_from(tickets, dimension_totals(lines)).select(
-        "customer_id", *CHANNEL_COLUMNS)
+    online = ticket_table(lines, online_markers=online_markers).groupBy("customer_id").agg(_share_aggs()[1])
+    channels = diversity_from_dimensions(dimension_totals(lines))
+    return _with_channels(online.join(channels, "customer_id", "left")).select("customer_id", *CHANNEL_COLUMNS)
+
+
+def _with_channels(customers: DataFrame) -> DataFrame:
+    channels = F.coalesce("nb_channels", F.lit(0)).cast("bigint")
+    return customers.withColumns({"nb_channels": channels, "is_omnichannel": (channels >= 2).cast("bigint")})
 
 
-def market_from_tickets(tickets: DataFrame) -> DataFrame:
+def _market_aggs() -> list[Column]:
     total = F.sum("t_raw_sales")
-    return tickets.groupBy("customer_id").agg(
+    return [
         ratio(F.coalesce(F.sum("t_exclusive"), F.lit(0.0)), total).alias("pct_exclusive"),
         ratio(F.coalesce(F.sum("t_selective"), F.lit(0.0)), total).alias("pct_selective"),
         ratio(F.coalesce(F.sum("t_private"), F.lit(0.0)), total).alias("pct_private_label"),
-    )
+    ]
 
 
 def market_mix(lines: DataFrame) -> DataFrame:
     """Spend share in the exclusive, selective and private-label markets."""
-    return market_from_tickets(ticket_table(lines))
+    return ticket_table(lines).groupBy("customer_id").agg(*_market_aggs())
 
 
 def cadence_from_tickets(tickets: DataFrame) -> DataFrame:
@@ -280,31 +282,25 @@ def spend_trend(lines: DataFrame, min_months: int = 3) -> DataFrame:
     return trend_from_dimensions(dimension_totals(lines), min_months)
 
 
-def attributes_from_tickets(tickets: DataFrame) -> DataFrame:
-    return tickets.groupBy("customer_id").agg(
-        *[F.max(f"last_{a}").getField("v").alias(a) for a in ATTRIBUTES])
+def _attribute_aggs() -> list[Column]:
+    return [F.max(f"last_{a}").getField("v").alias(a) for a in ATTRIBUTES]
 
 
 def latest_attributes(lines: DataFrame) -> DataFrame:
     """Last non-null value of each attribute in (date, ticket id, line) order."""
-    return attributes_from_tickets(ticket_table(lines, with_attributes=True))
+    return ticket_table(lines, with_attributes=True).groupBy("customer_id").agg(*_attribute_aggs())
 
 
 def _assemble(tickets: DataFrame, dims: DataFrame, as_of: dt.date,
               rfm: DataFrame | None = None) -> DataFrame:
-    rfm = rfm if rfm is not None else rfm_from_tickets(tickets, as_of)
-    blocks = [
-        curiosity_index(diversity_from_dimensions(dims)),
-        discounted_share_from_tickets(tickets),
-        channel_from(tickets, dims),
-        market_from_tickets(tickets),
-        cadence_from_tickets(tickets),
-        trend_from_dimensions(dims),
-        attributes_from_tickets(tickets),
-    ]
-    out = rfm
-    for b in blocks:
-        out = out.join(b, "customer_id", "left")
+    """All blocks by customer: one aggregate over each table, plus the two that need an order of days or months."""
+    aggs = [*([] if rfm is not None else _rfm_aggs(as_of)), *_share_aggs(), *_market_aggs(), *_attribute_aggs()]
+    customers = tickets.groupBy("customer_id").agg(*aggs)
+    if rfm is not None:
+        customers = customers.join(rfm, "customer_id", "left")
+    for block in (curiosity_index(diversity_from_dimensions(dims)), cadence_from_tickets(tickets), trend_from_dimensions(dims)):
+        customers = customers.join(block, "customer_id", "left")
+    out = _with_channels(customers)
     fills = {c: (F.coalesce(F.col(c), F.lit(0)).cast("bigint") if c in INTEGER_FEATURES
                  else F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
              for c in MODEL_FEATURES}
