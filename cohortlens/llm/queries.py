@@ -133,3 +133,33 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = codes.compress(vectors.select("vec_id", "embedding", "label"), codebooks).select("vec_id", "code", "error", "label")
     return codes.with_group_error(coded).select("vec_id", "code", "error", F.col("group_error").alias("label_error"),
                                                 F.lit("" if codebooks is None else codes.digest(codebooks)).alias("codebooks_sha256"))
+
+
+def _cuts_sql(longest: int) -> str:
+    """All phrases of up to ``longest`` words from consecutive rows of ``occurrences``."""
+    parts = []
+    for size in range(1, longest + 1):
+        following = "".join(f" || ' ' || lead(word, {k}) OVER piece" for k in range(1, size))
+        parts.append(f"SELECT lang, {size} AS words, word{following} AS phrase FROM occurrences WINDOW piece AS (PARTITION BY piece ORDER BY place)")
+    return " UNION ALL ".join(parts)
+
+
+#: The collocations of ``documents`` in DuckDB, used to check the Spark query.
+PHRASE_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+  SELECT coalesce(lang, 'und') AS lang, row_number() OVER () AS piece, words FROM (
+    SELECT lang, string_split_regex(unnest(string_split_regex(
+      translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')), '[\x20\x09]+') AS words FROM documents)),
+occurrences AS (SELECT lang, piece, place, words[place] AS word FROM (SELECT *, unnest(range(1, len(words) + 1)) AS place FROM pieces) WHERE words[place] <> ''),
+f AS (SELECT lang, words, phrase, count(*) AS a FROM ({_cuts_sql(phrases.LONGEST)}) WHERE phrase IS NOT NULL GROUP BY ALL),
+n AS (SELECT lang, sum(a) AS n FROM f WHERE words = 1 GROUP BY lang),
+candidates AS (SELECT *, string_split(phrase, ' ') AS w FROM f WHERE words > 1 AND a >= {phrases.MIN_COUNT}),
+cuts AS (SELECT c.lang, c.phrase, c.a, k, l.a AS l, r.a AS r, {phrases.SCORE_UNIT}::HUGEINT * c.a // (l.a + r.a) AS score
+  FROM (SELECT *, unnest(range(1, words)) AS k FROM candidates) c
+  JOIN f l ON l.lang = c.lang AND l.phrase = array_to_string(w[:k], ' ') JOIN f r ON r.lang = c.lang AND r.phrase = array_to_string(w[k + 1:], ' ')),
+scored AS (SELECT lang, phrase, a, arg_min(l, (score, k)) AS l, arg_min(r, (score, k)) AS r, min(score) AS score FROM cuts GROUP BY ALL),
+covered AS (SELECT c.lang, c.phrase FROM candidates c JOIN candidates longer
+  ON longer.lang = c.lang AND longer.words > c.words AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' ') AND 100 * longer.a >= {phrases.COVERED} * c.a),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank FROM scored ANTI JOIN covered USING (lang, phrase))
+SELECT lang, rank, phrase, a, l, r, CAST(n AS BIGINT) AS n, CAST(score AS BIGINT) AS score FROM ranked JOIN n USING (lang) WHERE rank <= {phrases.TOP}
+"""
