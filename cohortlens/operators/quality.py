@@ -17,7 +17,6 @@ from cohortlens.config import CATEGORY_FIXED, CATEGORY_TYPO, UNKNOWN_GENDER_CODE
 from cohortlens.functions.columns import (
     any_date, canonical_id, clean_amount, parse_number, pct, ratio, us_date,
 )
-from cohortlens.functions.runtime import materialize
 from cohortlens.operators.phases import phase_columns, phase_rows
 
 CLEAN_COLUMNS = (
@@ -232,25 +231,22 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
 
 def validate_table(df: DataFrame, required: Sequence[str], not_null: Sequence[str],
-                   min_rows: int = 1, strict: bool = False) -> DataFrame:
-    """One row per check: minimum rows, required columns present, no nulls.
-
-    All counts come from one scan. With ``strict`` the rows are written to the
-    shared folder, and then a ``ValueError`` is raised if any check failed.
-    """
+                   min_rows: int = 1) -> DataFrame:
+    """One row per check: minimum rows, required columns present, no nulls. All counts come from one scan."""
     present = set(df.columns)
     bad = {"min_rows": F.greatest(F.lit(min_rows) - F.count(F.lit(1)), F.lit(0))}
     bad |= {f"present:{c}": F.lit(int(c not in present)) for c in required}
     bad |= {f"not_null:{c}": F.count_if(F.col(c).isNull()) if c in present else F.lit(1) for c in not_null}
     counts = df.agg(F.array(*[F.struct(F.lit(name).alias("check"), n.cast("bigint").alias("n_bad"))
                               for name, n in bad.items()]).alias("checks"))
-    out = counts.select(F.inline("checks")).select("check", (F.col("n_bad") == 0).alias("passed"), "n_bad")
-    if strict:
-        out = materialize(out)
-        failed = [r["check"] for r in out.filter(~F.col("passed")).collect()]
-        if failed:
-            raise ValueError(f"table checks failed: {failed}")
-    return out
+    return counts.select(F.inline("checks")).select("check", (F.col("n_bad") == 0).alias("passed"), "n_bad")
+
+
+def require_passed(checks: DataFrame) -> None:
+    """Raise a ``ValueError`` that names the failed checks, if there are any."""
+    failed = [r["check"] for r in checks.filter(~F.col("passed")).collect()]
+    if failed:
+        raise ValueError(f"table checks failed: {failed}")
 
 
 def key_overlap(left: DataFrame, right: DataFrame, key: str = "customer_id") -> DataFrame:

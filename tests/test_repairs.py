@@ -12,7 +12,7 @@ from cohortlens.functions.columns import canonical_id
 from cohortlens.operators import explore, modeling, personas, quality, scan
 from cohortlens.operators.clustering import Scaler, SegmentModel, hash_sample
 from cohortlens.operators.phases import phase_columns, phase_rows
-from cohortlens.plans import jobs
+from cohortlens.plans import jobs, quality_queries
 from cohortlens.plans.context import RetailData
 from cohortlens.sources import tables
 from cohortlens.sources.model_io import load_model
@@ -61,12 +61,15 @@ def test_unconverged_fit_is_an_error(spark):
         modeling._lloyd_polish(points, model, 1, max_steps=1)
 
 
-def test_validation_rows_and_strict_mode(spark):
+def test_validation_rows_and_strict_mode(spark, sf0001):
     table = spark.createDataFrame([(1, None), (2, "")], "a int, b string")
     rows = {r.check: r.n_bad for r in quality.validate_table(table, ["a", "z"], ["b", "z"], min_rows=5).collect()}
     assert rows == {"min_rows": 3, "present:a": 0, "present:z": 1, "not_null:b": 1, "not_null:z": 1}
-    with pytest.raises(ValueError, match="min_rows"):
-        quality.validate_table(table, ["a"], ["a"], min_rows=5, strict=True)
+    root = tempfile.mkdtemp(prefix="checks-", dir="/tmp")
+    with pytest.raises(ValueError, match="not_null:card_code"):
+        quality_queries.validate_table(spark, sf0001, strict=True, output_root=root)
+    written = OutputStore(spark, root).read("table_checks")
+    assert sorted(written.collect()) == sorted(quality_queries.validate_table(spark, sf0001).collect())
 
 
 def test_radar_scores_of_all_customers(spark, sf0001):
