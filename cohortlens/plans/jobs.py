@@ -11,13 +11,14 @@ import datetime as dt
 import logging
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import MODEL_FEATURES
 from cohortlens.functions.runtime import materialize
 from cohortlens.operators import (
-    clustering, features, history, lookup, migration, modeling, personas, quality, seasonality, sweep, value,
+    churn, clustering, features, history, lookup, migration, modeling, personas, quality, recommend, seasonality, sweep, value,
 )
 from cohortlens.plans.context import RetailData
 from cohortlens.plans.migration_queries import Replay
@@ -199,6 +200,59 @@ def run_segment_report_job(spark: SparkSession, data_dir: str, output_root: str
     return out.read_csv("segment_report", report.schema)
 
 
+def run_model_renewal_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Refit the segmentation on all customers to date; segments keep their ids where most of their customers stay.
+
+    Writes the new scaler and centers as one model, and the customers' features with their new cluster.
+    """
+    d, out = RetailData(spark, data_dir), _store(spark, output_root)
+    store = history.stores_at(*refresh_feature_state(d, out), [d.calendar.holdout_end]).drop("month_end")
+    store = materialize(clustering.score_store(store, d.model).withColumnRenamed("cluster", "old_cluster"))
+    scaler = clustering.fit_scaler(store, d.model.scaler.features)
+    vectors = materialize(clustering.standardize(store, scaler))
+    model = modeling.refit(vectors, scaler, d.model.k)
+    both = clustering.assign_scaled(vectors, model).join(store.select("customer_id", "old_cluster"), "customer_id")
+    overlap = np.zeros((model.k, d.model.k), int)
+    for row in both.groupBy("cluster", "old_cluster").count().collect():  # one row for each pair of clusters
+        overlap[row["cluster"], d.model.clusters.index(row["old_cluster"])] = row["count"]
+    model = modeling.keep_identity(model, overlap, d.model.clusters)
+    save_model(out, model)
+    labels = modeling.segment_labels(vectors, model)
+    renewed = store.join(labels, "customer_id")
+    out.write(renewed.drop("center", "old_cluster"), "renewed_store")
+    return renewed.select("customer_id", F.col("old_cluster").cast("int"), "cluster", "center")
+
+
+def run_churn_forecast_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Learn from the customers of the train period who stops buying, then forecast it for all customers of the as-of day.
+
+    Saves the model, and logs how well the forecast and the rule for customers at risk rank those who did stop.
+    """
+    d, out = RetailData(spark, data_dir), _store(spark, output_root)
+    learnt, today = d.calendar.split_date - dt.timedelta(days=1), d.calendar.as_of
+    lines = quality.customer_lines(d.clean)
+    tickets, values = (materialize(f(quality.lines_between(lines, end=today))) for f in (history.ticket_months, history.value_months))
+    stores = materialize(history.stores_at(tickets, values, [learnt, today]))
+    model = churn.train(churn.outcomes(stores.where(F.col("month_end") == F.lit(learnt)), lines, learnt))
+    model.write().save(out.path("churn_model"))
+    rows = materialize(churn.outcomes(churn.forecast(stores.where(F.col("month_end") == F.lit(today)), model), lines, today))
+    rule = value.churn_risk_flags(rows.withColumn("cluster", F.lit(0))).select("customer_id", "at_risk")
+    log.warning("area under the curve: forecast %.3f, rule %.3f", churn.area_under_curve(rows, F.col("churn_probability")),
+                churn.area_under_curve(rows.join(rule, "customer_id"), F.col("at_risk")))
+    return rows.select("customer_id", "churn_probability", "churned")
+
+
+def run_brand_recommendation_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write three new brands for each customer of the train period, and log how often hold-out purchases confirm them."""
+    d, out = RetailData(spark, data_dir), _store(spark, output_root)
+    train = materialize(d.train.select("customer_id", "brand"))
+    out.write(recommend.recommend_brands(train), "brand_recommendations")
+    offered, popular = out.read("brand_recommendations", run=out.run_id), recommend.recommend_brands(train, by_popularity=True)
+    log.warning("share of customers who later buy an offered brand: %s; with the most popular brands: %s",
+                recommend.hit_rate(offered, train, d.holdout), recommend.hit_rate(popular, train, d.holdout))
+    return offered
+
+
 REQUIRED_OUTPUTS = (("train_store", "parquet"), ("full_store", "parquet"),
                     ("holdout_lines", "parquet"), ("model/scaler", "parquet"),
                     ("model/centroids", "parquet"), ("event_log", "parquet"),
@@ -287,3 +341,15 @@ def segment_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_segment_report_job(spark, data_dir)
+
+
+def model_renewal_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_model_renewal_job(spark, data_dir, f"{default_output_root(spark)}/model_renewal/{uuid.uuid4().hex}")
+
+
+def churn_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_churn_forecast_job(spark, data_dir)
+
+
+def brand_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_brand_recommendation_job(spark, data_dir)
