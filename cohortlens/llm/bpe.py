@@ -57,7 +57,7 @@ class WordCache(dict):
         return value
 
 
-class TokenAutomaton:
+class TokenSearch:
     """Encoder and decoder for one vocabulary whose words end with ``word_end``."""
 
     def __init__(self, spec: dict):
@@ -81,12 +81,12 @@ class TokenAutomaton:
         self.parts: list[tuple[int, int] | None] = [None] * size
         self.fires: dict[tuple[int, int], int] = {}
         for order, merge in enumerate(model["merges"]):
-            self.add_gadget(order, *(merge.split(" ") if isinstance(merge, str) else merge))
+            self.add_merge(order, *(merge.split(" ") if isinstance(merge, str) else merge))
         self.arcs: dict[tuple[int, int], bool] = {}
         self.words = WordCache(self.encode_word)
         self.by_piece = WordCache(self.encode_piece)
 
-    def add_gadget(self, order: int, left: str, right: str) -> None:
+    def add_merge(self, order: int, left: str, right: str) -> None:
         """Record the rank and the parts of one merge."""
         pair = self.ids[left], self.ids[right]
         merged = self.ids[left + right]
@@ -187,9 +187,9 @@ def labels(spec: str) -> pa.Array:
 
 
 @lru_cache(maxsize=1)
-def automaton(spec: str) -> TokenAutomaton:
-    """One automaton for each vocabulary and Python worker."""
-    return TokenAutomaton(json.loads(spec))
+def searcher(spec: str) -> TokenSearch:
+    """One search for each vocabulary and Python worker."""
+    return TokenSearch(json.loads(spec))
 
 
 def read_vocabulary(path: str) -> str:
@@ -211,7 +211,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", decoded: bool =
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = automaton(shared.value)
+        tokens = searcher(shared.value)
         for batch in text_slices(batches, text, 4 << 20):
             found = [tokens.encode(t) if t else b"" for t in batch.column(text).to_pylist()]
             offsets = np.concatenate([[0], np.cumsum([len(f) // 4 for f in found])]).astype(np.int32)

@@ -6,6 +6,7 @@ import ctypes
 import os
 import shutil
 import tempfile
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.runtime import shared_folder
 
 #: A word is a run of anything but ASCII white space (space, tab, line feed, VT, FF, CR).
 WORD = r"[^\x20\x09-\x0D]+"
@@ -29,6 +31,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """Write ``table`` to the session's shared folder and read it from there.
+
+    Unlike a checkpoint, the result carries nothing of the plan that made it. In a loop,
+    Spark would otherwise plan longer with each round.
+    """
+    path = f"{shared_folder(table.sparkSession)}/stored-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that Python tasks can import it.
 

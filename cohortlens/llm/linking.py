@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.runtime import materialize
-from cohortlens.llm.common import sized_broadcast
+from cohortlens.llm.common import sized_broadcast, stored
 
 #: Items of a group that are compared in one task; a pair of blocks has twice as many.
 BLOCK_ITEMS = 1_500
@@ -52,16 +52,16 @@ def components(edges: DataFrame) -> DataFrame:
     one row for each item, before the edges are joined to them. So the edges of one item
     stay where they are, or Spark splits them as it does in any skewed join.
     """
-    edges = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = materialize(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")))
-        large = materialize(both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
-        roots = materialize(large.groupBy("a").agg(F.min("b").alias("m")))
+        smallest = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")))
+        large = stored(both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        roots = stored(large.groupBy("a").agg(F.min("b").alias("m")))
         small = large.join(roots, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
                                                                 F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        edges = materialize(small.select("e.*").where("a <> b").distinct())
+        edges = stored(small.select("e.*").where("a <> b").distinct())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

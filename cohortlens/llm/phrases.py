@@ -18,7 +18,6 @@ phrases themselves.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.runtime import shared_folder
-from cohortlens.llm.common import ship_package, text_slices
+from cohortlens.llm.common import ship_package, stored, text_slices
 
 #: Phrases don't reach over the characters that end a piece. All of them become line feeds, tabs become spaces, capitals small.
 BREAK = "\n"
@@ -110,13 +108,6 @@ class Occurrences:
         return starts[first], counts
 
 
-def _stored(table: DataFrame) -> DataFrame:
-    """Write ``table`` to the session's shared folder, in its order, and read it from there."""
-    path = f"{shared_folder(table.sparkSession)}/phrases-{uuid.uuid4().hex}"
-    table.write.parquet(path)
-    return table.sparkSession.read.parquet(path)
-
-
 def _pieces(docs: DataFrame, text: str, lang: str) -> DataFrame:
     """The relation of all word occurrences, computed from the texts whenever it is read."""
     return docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text"))
@@ -205,17 +196,17 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", mi
     """
     ship_package(docs.sparkSession)
     relation = _pieces(docs, text, lang)
-    known = [_stored(_phrase_counts(relation, 1))]
+    known = [stored(_phrase_counts(relation, 1))]
     frequent = _hashes_of(known[0].where(F.col("a") >= min_count), 1)
     for length in range(2, longest + 1):
         relation = _semi_join(relation, frequent, length - 1)
         if length == 2:
             # Most pairs of words are rare: count their hashes first, which take less room than the pairs.
             groups = _group_hashes(relation, 2).where(F.col("a") >= min_count).select("hash")
-            relation = _stored(_semi_join(relation, groups, 2))
+            relation = stored(_semi_join(relation, groups, 2))
         elif length < longest:
-            relation = _stored(relation)
-        known.append(_stored(_phrase_counts(relation, length).where(F.col("a") >= min_count)))
+            relation = stored(relation)
+        known.append(stored(_phrase_counts(relation, length).where(F.col("a") >= min_count)))
         frequent = _hashes_of(known[-1], length)
     out = known[0]
     for more in known[1:]:

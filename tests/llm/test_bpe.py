@@ -32,8 +32,8 @@ def test_documents_encode_and_decode_like_the_library(odd_docs, odd_texts, no_do
 
 
 def test_random_strings(library):
-    automaton, rng = bpe.TokenAutomaton(json.loads(bpe.read_vocabulary(PATH))), random.Random(1)
+    search, rng = bpe.TokenSearch(json.loads(bpe.read_vocabulary(PATH))), random.Random(1)
     pool = "aab'sdlltvemre ΣσςİıßŒœéè́̈Å日本語٣४½²\x1c\x1f\x85\xa0 ​　🙂👍🏽!!??\x00\x07ǅẞ"
     for _ in range(5_000):
         text = "".join(rng.choices(pool, k=rng.randint(0, 14))) + rng.choice(["", "aaaaaaa", "<|endoftext|>", "it's", "nnnn!"])
-        assert np.frombuffer(automaton.encode(text), np.int32).tolist() == library.encode(text, add_special_tokens=False).ids, text
+        assert np.frombuffer(search.encode(text), np.int32).tolist() == library.encode(text, add_special_tokens=False).ids, text
