@@ -1,3 +1,6 @@
+import re
+import tempfile
+
 import oracle
 from pyspark.sql import functions as F
 
@@ -78,3 +81,19 @@ def test_validate_table_flags_nulls(spark):
     assert got["min_rows"] == (False, 1)
     assert got["present:missing_col"] == (False, 1)
     assert got["not_null:card_code"] == (False, 1)
+
+
+def _stored(spark, rows):
+    path = tempfile.mkdtemp(prefix="lines-test-", dir="/tmp") + "/lines"
+    raw_lines(spark, rows).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+
+
+def test_copies_are_counted_over_bounded_groups_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_COMPARED_AT_ONCE", 10)
+    raw = _stored(spark, [{"ticket_id": f"t{i % 98}", "brand": None} for i in range(101)])
+    profile = quality.dataset_profile(raw)
+    assert re.search(r"RepartitionByExpression .*, 11\n", profile._jdf.queryExecution().optimizedPlan().toString())
+    assert profile.first()["n_duplicate_rows"] == 3
