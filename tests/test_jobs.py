@@ -28,6 +28,7 @@ def test_persona_cards_round_trip_and_stage_check(spark, sf0001):
     checks = {r["check"]: r for r in jobs.run_stages_and_check(spark, sf0001, root).collect()}
     assert all(r["passed"] for r in checks.values() if r["required"])
     assert checks["output:seasonality_index"]["required"] is False
+    assert OutputStore(spark, root).read("clean_lines").count() == d.clean.count()
 
 
 def test_csv_reports_keep_every_text_apart(spark):
