@@ -44,6 +44,7 @@ UPDATED_FEATURES = ("monetary", "frequency", "avg_basket", "recency_days",
                     "discount_ratio", "pct_online")
 EVENT_COLUMNS = ("customer_id", "ticket_id", "date", "from_cluster", "to_cluster",
                  "direction", "phase", "type")
+SCORED_COLUMNS = ("customer_id", "ticket_id", "date", "phase", "phase_order", "emit_new_customers", "seed_cluster", "cluster")
 ORDER_BUCKET = ("phase_order", "date", "__prefix")
 ORDER_REST = ("ticket_id",)
 # Characters of the ticket id that subdivide a customer's day in ordered scans.
@@ -174,22 +175,23 @@ def scored_replay(lines: DataFrame, phases: DataFrame, seed: DataFrame, model: S
                   index: DataFrame | None = None,
                   online_markers: Sequence[str] = REPLAY_ONLINE_MARKERS,
                   count_by: str = "line", advance_tenure: bool = False,
-                  as_of: dt.date | None = None) -> DataFrame:
+                  as_of: dt.date | None = None, with_features: bool = True) -> DataFrame:
     """Scored profile per hold-out ticket, with the previous cluster.
 
     ``index`` defaults to the seasonality index computed over the replayed
     lines themselves. ``prev_cluster`` is the cluster after the customer's
-    preceding ticket, else the seed cluster, else null.
+    preceding ticket, else the seed cluster, else null. Without ``with_features``
+    only the columns that events need are kept.
     """
     plines = phase_lines(lines, phases)
     # Two scans of the lines: one for the monthly index, one for the tickets.
     idx = index if index is not None else materialize(seasonality_index(plines))
     tickets = materialize(replay_tickets(plines, idx, online_markers))
     # Scored profiles are read twice by the previous-cluster scan: compute them once.
-    profiles = materialize(incremental_profiles(tickets, seed, model, count_by, advance_tenure,
-                                                as_of))
+    profiles = incremental_profiles(tickets, seed, model, count_by, advance_tenure, as_of)
+    profiles = materialize(profiles.select(*SCORED_COLUMNS, *(model.scaler.features if with_features else ()), "__prefix"))
     prev = previous_value(profiles, "customer_id", ORDER_BUCKET, ORDER_REST, "cluster", "__prev")
-    return prev.withColumn("prev_cluster", F.coalesce("__prev", "seed_cluster")).drop("__prev")
+    return prev.withColumn("prev_cluster", F.coalesce("__prev", "seed_cluster")).drop("__prev", "__prefix")
 
 
 def incremental_features(scored: DataFrame, model: SegmentModel) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.functions.runtime import materialize
 from cohortlens.operators import migration
 from cohortlens.operators.quality import lines_between
 from cohortlens.plans.context import RetailData
@@ -24,12 +25,21 @@ class Replay:
 
     @cached_property
     def scored(self) -> DataFrame:
+        return self._scored(with_features=False)
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        """The scored tickets with all features."""
+        return self._scored(with_features=True)
+
+    def _scored(self, with_features: bool) -> DataFrame:
         d = self.data
-        return migration.scored_replay(d.clean, d.phases, self.seed, d.model)
+        return migration.scored_replay(d.clean, d.phases, self.seed, d.model, with_features=with_features)
 
     @cached_property
     def events(self) -> DataFrame:
-        return migration.detect_migrations(self.scored)
+        # Most summaries read the event log more than once.
+        return materialize(migration.detect_migrations(self.scored))
 
     @cached_property
     def holdout(self) -> DataFrame:
@@ -45,7 +55,7 @@ def seed_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:
     r = Replay(spark, data_dir)
-    return migration.incremental_features(r.scored, r.data.model)
+    return migration.incremental_features(r.profiles, r.data.model)
 
 
 def replay_migrations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
+import datetime as dt
 import re
 import tempfile
 
 import oracle
 from pyspark.sql import functions as F
 
+from cohortlens.functions.runtime import METHOD_LIMIT_CONF, small_methods
 from cohortlens.operators import quality
+from cohortlens.operators.seasonality import seasonality_index
 from cohortlens.plans import quality_queries as q
 from rows import raw_lines
 
@@ -89,6 +92,20 @@ def _stored(spark, rows):
     return spark.read.parquet(path)
 
 
+def test_a_filter_on_cleaned_columns_does_not_parse_them_again(spark):
+    raw = _stored(spark, [{"ticket_id": "t1"}, {"ticket_id": "t2", "card_code": None}, {"ticket_id": "t3", "txn_date": "2/30/2025"},
+                          {"ticket_id": "t4", "txn_date": "7/1/2025"}])
+    train = quality.train_lines(quality.clean_transactions(raw), dt.date(2025, 7, 1)).select("customer_id", "ticket_id", "txn_date")
+    plan = train._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("gettimestamp") == 1
+    assert [tuple(r) for r in train.collect()] == [("1", "t1", dt.date(2025, 1, 1))]
+
+
+def test_the_seasonality_index_reads_the_lines_once(spark):
+    raw = _stored(spark, [{"sales_vat": "10"}, {"sales_vat": "30", "txn_date": "2/1/2025"}])
+    index = seasonality_index(quality.clean_transactions(raw))
+    assert index._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert {r["month"]: r["seasonality_index"] for r in index.where("month < 3").collect()} == {1: 0.5, 2: 1.5}
 
 
 def test_copies_are_counted_over_bounded_groups_of_rows(spark, monkeypatch):
@@ -97,3 +114,10 @@ def test_copies_are_counted_over_bounded_groups_of_rows(spark, monkeypatch):
     profile = quality.dataset_profile(raw)
     assert re.search(r"RepartitionByExpression .*, 11\n", profile._jdf.queryExecution().optimizedPlan().toString())
     assert profile.first()["n_duplicate_rows"] == 3
+
+
+def test_stored_intermediates_are_computed_by_methods_that_the_jvm_compiles(spark):
+    before = spark.conf.get(METHOD_LIMIT_CONF)
+    with small_methods(spark):
+        assert int(spark.conf.get(METHOD_LIMIT_CONF)) <= 8000
+    assert spark.conf.get(METHOD_LIMIT_CONF) == before
