@@ -18,9 +18,9 @@ for seasonality. A ticket is keyed by ``(phase, customer_id, ticket_id)``,
 dated by its earliest line, and scored once after all its lines. Ticket order
 within a customer is phase, date, then ticket id text.
 
-Running sums and the previous cluster use the bucketed scans of
-``cohortlens.operators.scan``, so a customer holding a large share of the
-lines does not end up in a single task.
+Running sums and the previous cluster come from one window over each customer's
+tickets. Customers with very many tickets (a shared store card, say) use the bucketed
+scans of ``cohortlens.operators.scan`` instead, so that they don't end up in a single task.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortlens.config import REPLAY_ONLINE_MARKERS
@@ -37,7 +37,7 @@ from cohortlens.functions.runtime import materialize
 from cohortlens.operators.clustering import SegmentModel, nearest_center, score_store
 from cohortlens.operators.phases import phase_columns, phase_rows
 from cohortlens.operators.quality import customer_lines
-from cohortlens.operators.scan import previous_value, running_totals
+from cohortlens.operators.scan import large_keys, previous_value, running_totals
 from cohortlens.operators.seasonality import seasonality_index
 
 UPDATED_FEATURES = ("monetary", "frequency", "avg_basket", "recency_days",
@@ -106,9 +106,35 @@ def replay_tickets(plines: DataFrame, index: DataFrame,
     )
 
 
+def _ticket_order() -> WindowSpec:
+    return Window.partitionBy("customer_id").orderBy("phase_order", "date", "ticket_id")
+
+
+def _running_sums(tickets: DataFrame, in_buckets: bool) -> DataFrame:
+    """Add each customer's sums up to and with each ticket.
+
+    ``__cum_counted`` leaves out the discounts before a customer's first positive amount.
+    """
+    if in_buckets:
+        key = F.struct("phase_order", "date", "ticket_id")
+        first_pos = tickets.filter(F.col("amount") > 0).groupBy("customer_id").agg(F.min(key).alias("__fpk"))
+        tickets = tickets.join(first_pos, "customer_id", "left").withColumn("__spent", key > F.col("__fpk")).drop("__fpk")
+    else:
+        earlier = _ticket_order().rowsBetween(Window.unboundedPreceding, -1)
+        tickets = tickets.withColumn("__spent", F.max(F.col("amount") > 0).over(earlier))
+    lost = F.when(F.col("__spent"), F.lit(0.0)).otherwise(F.col("lost"))
+    sums = {"__cum_amount": F.col("amount"), "__cum_lines": F.col("n_lines"), "__cum_disc": F.col("disc"),
+            "__cum_counted": F.col("disc") - lost, "__cum_online": F.col("n_online")}
+    if in_buckets:
+        tickets = tickets.withColumn("__prefix", F.substring("ticket_id", 1, TICKET_PREFIX_CHARS))
+        return running_totals(tickets, "customer_id", ORDER_BUCKET, ORDER_REST, sums)
+    so_far = _ticket_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return tickets.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
+
+
 def incremental_profiles(tickets: DataFrame, seed: DataFrame, model: SegmentModel,
                          count_by: str = "line", advance_tenure: bool = False,
-                         as_of: dt.date | None = None) -> DataFrame:
+                         as_of: dt.date | None = None, in_buckets: bool = False) -> DataFrame:
     """Profile after each ticket (all model features as columns) and its cluster.
 
     ``count_by='line'`` adds one to frequency per line (the default
@@ -116,7 +142,8 @@ def incremental_profiles(tickets: DataFrame, seed: DataFrame, model: SegmentMode
     with an online line). With ``advance_tenure`` the tenure grows to the
     ticket date from the first purchase (derived from the seed's recency and
     tenure at ``as_of``, or the first replayed ticket of an unseen customer);
-    by default it stays frozen at the seed value.
+    by default it stays frozen at the seed value. ``in_buckets`` suits customers with
+    more tickets than one task can order.
     """
     if count_by not in ("line", "ticket"):
         raise ValueError("count_by must be 'line' or 'ticket'")
@@ -125,24 +152,14 @@ def incremental_profiles(tickets: DataFrame, seed: DataFrame, model: SegmentMode
     if count_by == "ticket":
         tickets = tickets.withColumns({"n_lines": F.lit(1).cast("long"),
                                        "n_online": (F.col("n_online") > 0).cast("long")})
-    t = tickets.join(seed, "customer_id", "left")
+    # The sums come first, while the rows are narrow and in order.
+    t = _running_sums(tickets, in_buckets).join(seed, "customer_id", "left")
     m0 = F.coalesce(F.col("monetary"), F.lit(0.0))
     f0 = F.coalesce(F.col("frequency"), F.lit(0.0))
     d0 = F.coalesce(F.col("discount_ratio"), F.lit(0.0))
     e0 = F.coalesce(F.col("pct_online"), F.lit(0.0))
     t = t.withColumns({"__m0": m0, "__f0": f0, "__d0": d0, "__e0": e0})
-    key = F.struct("phase_order", "date", "ticket_id")
-    first_pos = (tickets.filter(F.col("amount") > 0).groupBy("customer_id")
-                 .agg(F.min(F.struct("phase_order", "date", "ticket_id")).alias("__fpk")))
-    t = t.join(first_pos, "customer_id", "left")
-    lost = (F.when(F.col("__m0") > 0, F.lit(0.0))
-            .when(F.col("__fpk").isNull() | (key < F.col("__fpk")), F.col("disc"))
-            .when(key == F.col("__fpk"), F.col("lost"))
-            .otherwise(F.lit(0.0)))
-    t = t.withColumn("__prefix", F.substring("ticket_id", 1, TICKET_PREFIX_CHARS))
-    t = running_totals(t, "customer_id", ORDER_BUCKET, ORDER_REST, {
-        "__cum_amount": F.col("amount"), "__cum_lines": F.col("n_lines"),
-        "__cum_disc": F.col("disc") - lost, "__cum_online": F.col("n_online")})
+    discount = F.when(F.col("__m0") > 0, F.col("__cum_disc")).otherwise(F.col("__cum_counted"))
     m = F.col("__m0") + F.col("__cum_amount")
     f = F.col("__f0") + F.col("__cum_lines")
     updated = {
@@ -150,7 +167,7 @@ def incremental_profiles(tickets: DataFrame, seed: DataFrame, model: SegmentMode
         "frequency": f,
         "avg_basket": m / f,
         "recency_days": F.greatest(F.datediff("end_date", "date"), F.lit(0)).cast("double"),
-        "discount_ratio": F.when(m > 0, (F.col("__m0") * F.col("__d0") + F.col("__cum_disc")) / m)
+        "discount_ratio": F.when(m > 0, (F.col("__m0") * F.col("__d0") + discount) / m)
         .otherwise(F.lit(0.0)),
         "pct_online": (F.col("__e0") * F.col("__f0") + F.col("__cum_online")) / f,
     }
@@ -187,11 +204,18 @@ def scored_replay(lines: DataFrame, phases: DataFrame, seed: DataFrame, model: S
     # Two scans of the lines: one for the monthly index, one for the tickets.
     idx = index if index is not None else materialize(seasonality_index(plines))
     tickets = materialize(replay_tickets(plines, idx, online_markers))
-    # Scored profiles are read twice by the previous-cluster scan: compute them once.
-    profiles = incremental_profiles(tickets, seed, model, count_by, advance_tenure, as_of)
-    profiles = materialize(profiles.select(*SCORED_COLUMNS, *(model.scaler.features if with_features else ()), "__prefix"))
-    prev = previous_value(profiles, "customer_id", ORDER_BUCKET, ORDER_REST, "cluster", "__prev")
-    return prev.withColumn("prev_cluster", F.coalesce("__prev", "seed_cluster")).drop("__prev", "__prefix")
+    columns = [*SCORED_COLUMNS, *(model.scaler.features if with_features else ())]
+    large = large_keys(tickets, "customer_id")
+    is_large = F.col("customer_id").isin(large)
+    profiles = incremental_profiles(tickets.filter(~is_large), seed, model, count_by, advance_tenure, as_of).select(*columns)
+    scored = materialize(profiles.withColumn("__prev", F.lag("cluster").over(_ticket_order())))
+    if large:
+        # The previous-cluster scan reads the scored profiles twice: compute them once.
+        profiles = incremental_profiles(tickets.filter(is_large), seed, model, count_by, advance_tenure, as_of, in_buckets=True)
+        profiles = materialize(profiles.select(*columns, "__prefix"))
+        prev = previous_value(profiles, "customer_id", ORDER_BUCKET, ORDER_REST, "cluster", "__prev")
+        scored = scored.unionByName(prev.drop("__prefix"))
+    return scored.withColumn("prev_cluster", F.coalesce("__prev", "seed_cluster")).drop("__prev")
 
 
 def incremental_features(scored: DataFrame, model: SegmentModel) -> DataFrame:

@@ -16,12 +16,11 @@ class Replay:
     """The replay of one data folder: seed, scored tickets and events."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.data = RetailData(spark, data_dir)
+        self.data = RetailData(spark, data_dir, keep_lines=True)
 
     @cached_property
     def seed(self) -> DataFrame:
-        # A projection and scoring over the already materialised train store.
-        return migration.seed_features(self.data.train_store, self.data.model)
+        return materialize(migration.seed_features(self.data.train_features, self.data.model))
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -50,7 +49,7 @@ class Replay:
 
 def seed_state(spark: SparkSession, data_dir: str) -> DataFrame:
     d = RetailData(spark, data_dir)
-    return migration.seed_state(d.train_store, d.model)
+    return migration.seed_state(d.train_features, d.model)
 
 
 def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from cohortlens.operators import features, migration
 from cohortlens.plans.context import RetailData
+from cohortlens.plans.migration_queries import Replay
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -37,6 +38,13 @@ def test_scan_prunes_columns(spark, sf0001):
         assert unused not in scan
 
 
+def test_replay_parses_the_lines_once(spark, sf0001):
+    replay = Replay(spark, sf0001)
+    for lines in (replay.data.train, replay.holdout):
+        assert "rlike" not in _plan(lines).lower()
+    assert replay.holdout.count() == RetailData(spark, sf0001).holdout.count()
+
+
 @pytest.mark.parametrize("partitions", [1, 3, 17])
 def test_store_does_not_depend_on_shuffle_partitions(spark, sf0001, partitions):
     d = RetailData(spark, sf0001)
