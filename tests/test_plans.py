@@ -1,8 +1,10 @@
 """Plan invariants: no Python in batch plans, no pairwise joins, partition-count independence."""
 
+import re
+
 import pytest
 
-from cohortlens.operators import features, migration
+from cohortlens.operators import features, migration, quality, scan
 from cohortlens.plans.context import RetailData
 from cohortlens.plans.migration_queries import Replay
 
@@ -45,6 +47,33 @@ def test_replay_parses_the_lines_once(spark, sf0001):
     assert replay.holdout.count() == RetailData(spark, sf0001).holdout.count()
 
 
+def test_features_shuffle_the_lines_by_customer_only(spark, sf0001):
+    d = RetailData(spark, sf0001)
+    few, many = scan.split_keys(d.train, "customer_id")
+    assert many is None
+    customers = features._customers(features.ticket_table(few), features.dimension_totals(few), d.calendar.as_of, with_attributes=False)
+    plan = _plan(customers)
+    assert {re.sub(r"#\d+", "", keys) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)} == {"customer_id"}
+
+
+def test_customers_with_many_lines_have_the_same_features(spark, sf0001, monkeypatch):
+    d = RetailData(spark, sf0001)
+    want = {r["customer_id"]: r for r in d.train_store.collect()}
+    monkeypatch.setattr(scan, "LARGE_KEY", 20)
+    assert scan.split_keys(d.train, "customer_id")[1] is not None
+    got = {r["customer_id"]: r for r in features.customer_feature_store(d.train, d.calendar.as_of).collect()}
+    assert got.keys() == want.keys()
+    for customer, row in got.items():
+        assert tuple(row) == tuple(v if isinstance(v, str | None) else pytest.approx(v, rel=1e-9, abs=1e-12) for v in want[customer])
+
+
+def test_replay_keeps_only_what_it_reads(spark, sf0001):
+    replay = Replay(spark, sf0001)
+    assert tuple(replay.data.purchases.columns) == quality.PURCHASE_COLUMNS
+    assert "clean" not in replay.data.__dict__
+    assert replay.data.purchases.count() == replay.data.clean.count()
+
+
 @pytest.mark.parametrize("partitions", [1, 3, 17])
 def test_store_does_not_depend_on_shuffle_partitions(spark, sf0001, partitions):
     d = RetailData(spark, sf0001)
